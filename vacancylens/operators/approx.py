@@ -21,19 +21,21 @@ from pyspark.sql import types as T
 
 
 def approx_distinct(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per column, the estimated number of distinct non-null values (NaN not counted)."""
-    aggs = []
+    """Per column, the estimated number of distinct non-null values (NaN not counted).
+
+    Columns are unpivoted to ``(column, value as text)`` and one HyperLogLog++
+    sketch is kept per column, merged across tasks; equal values have equal
+    text, so the estimate is that of the column's own values.
+    """
+    entries = []
     for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             c = F.when(~F.isnan(c), c)
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"__d{i}"))
-    row = df.agg(*aggs)
-    entries = [
-        F.struct(F.lit(f.name).alias("column"), F.col(f"__d{i}").cast("double").alias("distinct_estimate"))
-        for i, f in enumerate(df.schema.fields)
-    ]
-    return row.select(F.inline(F.array(*entries)))
+        entries.append(F.struct(F.lit(i).alias("ordinal"), F.lit(f.name).alias("column"), c.cast("string").alias("value")))
+    long = df.select(F.inline(F.array(*entries)))
+    est = long.groupBy("ordinal", "column").agg(F.approx_count_distinct("value", rsd).alias("d"))
+    return est.orderBy("ordinal").select("column", F.col("d").cast("double").alias("distinct_estimate"))
 
 
 def approx_deciles(df: DataFrame, column: str, accuracy: int = 10_000) -> DataFrame:

@@ -50,10 +50,12 @@ def transpose_list(col: Column, element: T.StructType) -> dict[str, Column]:
 
     An empty or null list gives null for every field.
     """
+    def getter(name: str):
+        return lambda x: x.getField(name)
+
     out = {}
     for f in element.fields:
-        per_field = F.transform(col, lambda x, name=f.name: x.getField(name))
-        out[f.name] = F.when(F.size(col) > 0, per_field)
+        out[f.name] = F.when(F.size(col) > 0, F.transform(col, getter(f.name)))
     return out
 
 
