@@ -77,33 +77,32 @@ def variant_text(v: Column, kind: Column) -> Column:
     return F.when(kind == "STRING", F.try_variant_get(v, "$", "string")).otherwise(F.to_json(v))
 
 
-def convert_variant(v: Column, type_: str) -> Column:
-    """Convert one Variant value to a stored type under the rules above; null when it does not convert.
+def convert_variant(v: Column, type_: str, path: str = "$") -> Column:
+    """Convert the value at ``path`` of a Variant to a stored type; null when it does not convert.
 
     Spark's own Variant casts already follow the bigint and string rules; a
     double is taken from numbers and decimal-number texts only (no booleans,
     no ``NaN`` or ``Infinity`` texts), and a timestamp from offset-time texts.
     """
+    text = F.try_variant_get(v, path, "string")
     if type_ == BIGINT:
-        return F.try_variant_get(v, "$", "bigint")
+        return F.try_variant_get(v, path, "bigint")
     if type_ == STRING:
-        return F.try_variant_get(v, "$", "string")
+        return text
     if type_ == DOUBLE:
-        text = F.to_json(v)
-        number = F.try_variant_get(v, "$", "double")
-        return (
-            F.when(text.startswith('"'), text_to_double(F.try_variant_get(v, "$", "string")))
-            .when(text.isin("true", "false", "null"), F.lit(None))
-            .when(~F.isnan(number) & (F.abs(number) < float("inf")), number)
-            .cast(T.DoubleType())
-        )
+        return F.when(text.rlike(DECIMAL_TEXT), F.try_variant_get(v, path, "double"))
     if type_ == TIMESTAMP:
-        return parse_offset_time(F.try_variant_get(v, "$", "string"))
+        return parse_offset_time(text)
     if type_ == DATE:
-        return local_day(F.try_variant_get(v, "$", "string"))
+        return local_day(text)
     raise ValueError(f"unknown type {type_}")
 
 
+def variant_value_present(v: Column, path: str = "$") -> Column:
+    """Whether the value at ``path`` exists and is not JSON null (every such value has a text form)."""
+    return F.try_variant_get(v, path, "string").isNotNull()
+
+
 def json_integer_or_text(v: Column, kind: Column) -> Column:
     """An id as text: a JSON string as it is, a JSON integer as its digits, anything else null."""
     return (

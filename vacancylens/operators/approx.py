@@ -82,6 +82,8 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, capacity: int =
     ``min_share * rows - rows / (capacity + 1)`` keeps every value with the
     share; a value with a much smaller share cannot reach it.
     """
+    if capacity + 1 <= 2 / min_share:
+        raise ValueError("capacity must exceed 2 / min_share for the reported set to leave out values under half the share")
     rows = df.count()
     partial = df.select(column).mapInPandas(_misra_gries(column, capacity), "key bigint, n bigint")
     merged = partial.groupBy("key").agg(F.sum("n").alias("n"))

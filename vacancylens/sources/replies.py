@@ -28,7 +28,7 @@ from vacancylens.functions.convert import (
     parse_offset_time,
     variant_at,
     variant_kind,
-    variant_present,
+    variant_value_present,
     variant_text,
 )
 from vacancylens.schema import DATE, ITEM_FIELDS, VACANCY_COLUMNS
@@ -95,28 +95,25 @@ def convert_items(items: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     ``violations`` lists (column, raw) for every present value that does not
     convert; ``has_id`` is false when the id key is missing or JSON null.
     """
-    staged = items.select(
-        *keep,
-        *[variant_at(F.col("item"), f.json_path).alias(f"__raw_{f.name}") for f in ITEM_FIELDS],
-    )
+    item = F.col("item")
     values = []
     flags = []
     for f in ITEM_FIELDS:
-        raw = F.col(f"__raw_{f.name}")
-        value = convert_variant(raw, f.type)
+        value = convert_variant(item, f.type, f.json_path)
         values.append(value.alias(f.name))
         # The JSON kind is only needed to render the raw text of a violation.
+        raw = variant_at(item, f.json_path)
         violation = F.when(
-            variant_present(raw) & value.isNull(),
+            variant_value_present(item, f.json_path) & value.isNull(),
             F.struct(F.lit(f.name).alias("column"), variant_text(raw, variant_kind(raw)).alias("raw")),
         )
         flags.append(violation)
-    published_date = convert_variant(F.col("__raw_published_at"), DATE).alias("published_date")
-    return staged.select(
+    published_date = convert_variant(item, DATE, "$.published_at").alias("published_date")
+    return items.select(
         *keep,
         *values,
         published_date,
-        variant_present(F.col("__raw_id")).alias("has_id"),
+        variant_value_present(item, "$.id").alias("has_id"),
         F.filter(F.array(*flags), lambda x: x.isNotNull()).alias("violations"),
     )
 
