@@ -83,11 +83,13 @@ def test_column_profile_matches_pandas(spark, sf001, odd):
                     assert modes[name] == (None, 0)
 
 
-def test_modal_bin(spark, sf001):
-    pdf = frame(sf001)
-    got = {r.column: r for r in profiling.profile_modal_bin_job(spark, sf001).collect()}
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_modal_bin(spark, sf001, odd, which):
+    tables = {"sf001": sf001, "odd": odd}[which]
+    pdf = frame(tables)
+    got = {r.column: r for r in profiling.profile_modal_bin_job(spark, tables).collect()}
     for name in profiling.BINNED_COLUMNS:
-        vals = sorted(float(v) for v in pdf[name].dropna())
+        vals = sorted(float(v) for v in pdf[name].dropna() if v == v)
         n = len(vals)
         edges = []
         for k in range(11):
@@ -133,3 +135,24 @@ def test_approximations_within_stated_errors(spark, sf001):
             assert emp not in got
         if emp in got:
             assert 0 <= cnt - got[emp] <= rows / 251
+
+
+def test_exact_quantiles_small_and_skewed(spark):
+    import random
+
+    from vacancylens.operators.quantiles import exact_quantiles
+
+    rng = random.Random(7)
+    # A third of the rows share one value; the rest spread out, with nulls mixed in.
+    values = [5.0] * 300 + [rng.uniform(-100, 100) for _ in range(600)] + [None] * 50
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    probs = [0, 0.1, 0.25, 0.5, 0.9, 1]
+    got = exact_quantiles(df, "x", probs, ranges=16)
+    vals = sorted(v for v in values if v is not None)
+    n = len(vals)
+    for p, g in zip(probs, got):
+        pos = (n - 1) * p
+        lo = math.floor(pos)
+        hi = min(lo + 1, n - 1)
+        assert g == pytest.approx(vals[lo] + (vals[hi] - vals[lo]) * (pos - lo))
+    assert exact_quantiles(df.where("x is null"), "x", probs) is None

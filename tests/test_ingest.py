@@ -162,3 +162,30 @@ def test_ingest_items_batch_and_stream(spark, sf001):
     path = os.path.join(sf001, "vacancy_items.parquet")
     log = streaming.ingest_items_stream(spark, path, store2, work2)
     assert as_map(log, ("line_id",)) == expected
+
+
+def test_term_yield(spark, sf001, odd):
+    for tables in (sf001, odd):
+        pages = read_api_pages(spark, tables)
+        stored = {r.id for r in read_vacancy(spark, tables).select("id").collect()}
+        want = {}
+        for r in pages.select("term").collect():
+            want.setdefault(r.term, dict(requests=0, usable=0, items=0, valid=0, ids=set(), max_page=0, capped=False))
+            want[r.term]["requests"] += 1
+        for r in replies.usable_pages(pages).select("term", "page", F.size("items").alias("n")).collect():
+            w = want[r.term]
+            w["usable"] += 1
+            w["items"] += r.n
+            w["max_page"] = max(w["max_page"], r.page)
+            w["capped"] = w["capped"] or (r.page == 19 and r.n > 0)
+        for r in replies.parse_page_items(pages).select("term", "id").collect():
+            want[r.term]["valid"] += 1
+            want[r.term]["ids"].add(r.id)
+        got = {r.term: r for r in ingest.term_yield(pages, read_vacancy(spark, tables)).collect()}
+        assert set(got) == set(want)
+        for t, w in want.items():
+            g = got[t]
+            assert (g.requests, g.usable_pages, g["items"], g.valid_items, g.max_page, g.capped) == (
+                w["requests"], w["usable"], w["items"], w["valid"], w["max_page"], w["capped"]
+            )
+            assert (g.distinct_ids, g.new_ids) == (len(w["ids"]), len(w["ids"] - stored))

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vacancylens.operators.quantiles import exact_quantiles
+
 # Column types that get a most-frequent value (text, integers, dates).
 MODE_TYPES = ("string", "bigint", "date")
 
@@ -134,12 +136,12 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 def decile_edges(df: DataFrame, column: str) -> list[float] | None:
-    """Deciles of the non-null values: edge k at position (n - 1) * k / 10, linearly interpolated."""
-    x = F.col(column).cast("double")
-    vals = df.select(x.alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
-    probs = [k / 10 for k in range(11)]
-    edges = vals.agg(F.percentile("x", probs).alias("e")).first()["e"]
-    return None if edges is None else [float(e) for e in edges]
+    """Deciles of the non-null values: edge k at position (n - 1) * k / 10, linearly interpolated.
+
+    Computed exactly by range counting (:mod:`vacancylens.operators.quantiles`),
+    so no task holds all distinct values of the column.
+    """
+    return exact_quantiles(df, column, [k / 10 for k in range(11)])
 
 
 def modal_bin(df: DataFrame, column: str) -> DataFrame | None:

@@ -38,24 +38,50 @@ REASON_NO_ID = "no_id"
 
 
 def parsed_replies(pages: DataFrame) -> DataFrame:
-    """Every reply parsed once: a page row (``position`` null) per request, then one row per item.
+    """Every reply parsed once: one row per item of a usable page, one row per page without items.
 
-    Page rows carry the page's ``reason`` (null when usable) and ``received``,
-    the length of its item list.  Item rows carry the 67 store columns,
-    ``has_id`` and ``violations``.
+    Each row carries its page's ``reason`` (null when usable) and ``received``
+    (the length of its item list, 0 when the page is not usable).  Item rows
+    (``position`` not null) carry the 67 store columns, ``has_id`` and
+    ``violations``.  :func:`page_rows` and :func:`item_rows` split it.
     """
     judged = replies.judge_pages(pages).select(
-        "request_id", "term", "page", "status", "reason", "items"
+        "request_id",
+        "term",
+        "page",
+        "status",
+        "reason",
+        F.when(F.col("reason").isNull(), F.col("items")).alias("items"),
     )
-    page_rows = judged.select(
-        "request_id", "term", "page", "status", "reason",
+    exploded = judged.select(
+        "request_id",
+        "term",
+        "page",
+        "status",
+        "reason",
         F.coalesce(F.size("items"), F.lit(0)).cast("bigint").alias("received"),
+        F.posexplode_outer("items").alias("position", "item"),
     )
-    items = judged.where(F.col("reason").isNull()).select(
-        "request_id", "term", "page", F.posexplode("items").alias("position", "item")
+    return replies.convert_items(
+        exploded, ("request_id", "term", "page", "status", "reason", "received", "position")
     )
-    converted = replies.convert_items(items, ("request_id", "term", "page", "position"))
-    return page_rows, converted
+
+
+def staged_parse(pages: DataFrame) -> DataFrame:
+    """The parsed replies written once to the shared folder, so page and item views do not parse twice."""
+    path = os.path.join(new_work_dir(pages.sparkSession, "parsed-replies"), "parsed")
+    return materialize(parsed_replies(spread(pages)), path)
+
+
+def page_rows(parsed: DataFrame) -> DataFrame:
+    """One row per request: its page keys, status, reason and received item count."""
+    return parsed.where(F.col("position").isNull() | (F.col("position") == 0)).select(
+        "request_id", "term", "page", "status", "reason", "received"
+    )
+
+
+def item_rows(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("position").isNotNull()).drop("status", "reason", "received")
 
 
 def valid_items(converted: DataFrame) -> DataFrame:
@@ -104,10 +130,9 @@ def ingest_pages(
     append, so a replayed batch finds its record.
     """
     batch = batch or f"run-{uuid.uuid4().hex}"
-    page_rows, converted = parsed_replies(spread(pages))
-    page_rows = materialize(page_rows, os.path.join(work_dir, "pages"))
-    converted = materialize(converted, os.path.join(work_dir, "items"))
-    page_rows.where(F.col("reason").isNotNull()).write.parquet(os.path.join(work_dir, "rejected_pages"))
+    parsed = materialize(parsed_replies(spread(pages)), os.path.join(work_dir, "parsed"))
+    pages_seen, converted = page_rows(parsed), item_rows(parsed)
+    pages_seen.where(F.col("reason").isNotNull()).write.parquet(os.path.join(work_dir, "rejected_pages"))
     item_rejects(converted).write.parquet(os.path.join(work_dir, "rejected_items"))
 
     valid = valid_items(converted)
@@ -116,7 +141,7 @@ def ingest_pages(
     chosen = materialize(first_per_id(fresh, ("request_id", "position")), os.path.join(work_dir, "chosen"))
 
     metrics = {
-        "received": page_rows.agg(F.sum("received")).first()[0] or 0,
+        "received": pages_seen.agg(F.sum("received")).first()[0] or 0,
         "parsed": valid.count(),
         "duplicate_ids": ids.ids_in_store(valid, stored).count(),
         "written": chosen.count(),
@@ -188,7 +213,8 @@ def ingest_batch_metrics(pages: DataFrame, store: DataFrame) -> DataFrame:
     by an earlier valid item in (request_id, position) order.  ``stored_after``
     is a running total computed block-wise over request ids.
     """
-    page_rows, converted = parsed_replies(spread(pages))
+    parsed = staged_parse(pages)
+    pages_seen, converted = page_rows(parsed), item_rows(parsed)
     valid = valid_items(converted).select("request_id", "position", "id")
     stored = store.select("id").where(F.col("id").isNotNull()).distinct()
     firsts = valid.groupBy("id").agg(F.min(F.struct("request_id", "position")).alias("first"))
@@ -212,7 +238,7 @@ def ingest_batch_metrics(pages: DataFrame, store: DataFrame) -> DataFrame:
         F.count(F.when(~F.col("stored") & F.col("is_first"), 1)).alias("written"),
     )
     base = stored.count()
-    joined = page_rows.select("request_id", "received").join(per_request, "request_id", "left").select(
+    joined = pages_seen.select("request_id", "received").join(per_request, "request_id", "left").select(
         "request_id",
         F.col("received").cast("bigint"),
         F.coalesce("parsed", F.lit(0)).cast("bigint").alias("parsed"),
@@ -228,9 +254,10 @@ def ingest_batch_metrics(pages: DataFrame, store: DataFrame) -> DataFrame:
 
 def term_yield(pages: DataFrame, store: DataFrame) -> DataFrame:
     """Per search term as recorded: requests, usable pages, items, valid items, distinct and new ids, cap hit."""
-    page_rows, converted = parsed_replies(spread(pages))
+    parsed = staged_parse(pages)
+    pages_seen, converted = page_rows(parsed), item_rows(parsed)
     usable = F.col("reason").isNull()
-    per_term = page_rows.groupBy("term").agg(
+    per_term = pages_seen.groupBy("term").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count(F.when(usable, 1)).alias("usable_pages"),
         F.coalesce(F.sum(F.when(usable, F.col("received"))), F.lit(0)).alias("items"),
