@@ -139,6 +139,28 @@ def salary_histogram_by_schedule(vacancy: DataFrame, buckets: int = SCHEDULE_BUC
     )
 
 
+def schedule_salary_bands(vacancy: DataFrame) -> DataFrame:
+    """Per work schedule: vacancies, the share stating a lower salary bound, and the mean offered band.
+
+    Means are over rows stating that bound, all currencies as stored; a null
+    schedule forms its own group.
+    """
+    per = vacancy.groupBy("schedule_name").agg(
+        F.count(F.lit(1)).alias("vacancies"),
+        F.count("salary_from").alias("with_from"),
+        F.avg("salary_from").alias("mean_from"),
+        F.avg("salary_to").alias("mean_to"),
+    )
+    return per.select(
+        "schedule_name",
+        F.col("vacancies").cast("bigint"),
+        F.col("with_from").cast("bigint"),
+        (F.col("with_from") / F.col("vacancies")).alias("salaried_share"),
+        "mean_from",
+        "mean_to",
+    )
+
+
 def currency_mix(vacancy: DataFrame) -> DataFrame:
     """How stored salaries split by currency; a null currency is its own group."""
     per = vacancy.groupBy("salary_currency").agg(
@@ -296,6 +318,7 @@ urban_suburban_salaries_job = _job(urban_suburban_salaries)
 salary_histogram_job = _job(salary_histogram)
 salary_histogram_by_schedule_job = _job(salary_histogram_by_schedule)
 currency_mix_job = _job(currency_mix)
+schedule_salary_bands_job = _job(schedule_salary_bands)
 station_counts_job = _job(station_counts)
 top_metro_stations_job = _job(top_metro_stations)
 metro_station_markers_job = _job(metro_station_markers)
