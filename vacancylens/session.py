@@ -23,17 +23,20 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for materialized data, from the session settings."""
+    """The shared folder for materialized data, from the session settings.
+
+    A session that runs in one process may leave it unset and gets a temporary folder; on a
+    cluster executors would each write to their own disks, so there it is an error.
+    """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
-        jsc = spark.sparkContext._jsc.sc()
-        current = jsc.getCheckpointDir()
+        current = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = current.get() if current.isDefined() else None
     if not root:
-        # Unset: a local session.  A cluster names a shared folder instead.
+        if not spark.sparkContext._jsc.sc().isLocal():
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="vacancylens-")
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
     return root
 
 
@@ -51,6 +54,12 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``new_work_dir`` named in this run, once nothing reads it any more."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system that holds it (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
