@@ -127,14 +127,14 @@ def test_approximations_within_stated_errors(spark, sf001):
         assert below <= r.decile * n / 10 + n / 100 and at_or_below >= r.decile * n / 10 - n / 100
     rows = len(pdf)
     true = pdf["employer_id"].dropna().value_counts()
-    got = {r.employer_id: r.rows_estimate for r in approx.heavy_hitters(vac, "employer_id", 0.01, capacity=250).collect()}
+    got = {r.employer_id: r.rows_estimate for r in approx.heavy_hitters(vac, "employer_id", 0.01).collect()}
     for emp, cnt in true.items():
         if cnt >= 0.01 * rows:
             assert emp in got
         if cnt < 0.005 * rows:
             assert emp not in got
         if emp in got:
-            assert 0 <= cnt - got[emp] <= rows / 251
+            assert abs(cnt - got[emp]) <= rows / 1000
 
 
 def test_exact_quantiles_small_and_skewed(spark):

@@ -104,11 +104,14 @@ def variant_value_present(v: Column, path: str = "$") -> Column:
 
 
 def json_integer_or_text(v: Column, kind: Column) -> Column:
-    """An id as text: a JSON string as it is, a JSON integer as its digits, anything else null."""
+    """An id as text: a JSON string as it is, a JSON integer as its digits, anything else null.
+
+    Integers are decimals only beyond the range of a bigint; shorter decimals are numbers like ``5.0``.
+    """
     return (
         F.when(kind == "STRING", F.try_variant_get(v, "$", "string"))
         .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(v, "$", "string"))
-        .when(kind.rlike(r"^DECIMAL\([0-9]+,0\)$"), F.to_json(v))
+        .when(kind.rlike(r"^DECIMAL\((19|[23][0-9]),0\)$"), F.to_json(v))
     )
 
 

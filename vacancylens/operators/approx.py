@@ -5,16 +5,11 @@ memory does not grow with the data:
 
 * distinct counts use HyperLogLog++ (``approx_count_distinct``);
 * quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``);
-* heavy hitters use Misra-Gries summaries of ``capacity`` counters built per
-  partition over Arrow batches and summed by key; every estimate undercounts
-  the true count by at most ``rows / (capacity + 1)``.
+* heavy hitters use Spark's frequent-items sketch (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +27,8 @@ def approx_distinct(df: DataFrame, rsd: float = 0.01) -> DataFrame:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             c = F.when(~F.isnan(c), c)
+        elif isinstance(f.dataType, T.TimestampType):
+            c = F.unix_micros(c)
         entries.append(F.struct(F.lit(i).alias("ordinal"), F.lit(f.name).alias("column"), c.cast("string").alias("value")))
     long = df.select(F.inline(F.array(*entries)))
     est = long.groupBy("ordinal", "column").agg(F.approx_count_distinct("value", rsd).alias("d"))
@@ -55,39 +52,17 @@ def approx_deciles(df: DataFrame, column: str, accuracy: int = 10_000) -> DataFr
     ).select(F.col("decile").cast("int"), F.col("value").cast(df.schema[column].dataType))
 
 
-def _misra_gries(column: str, capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        for pdf in batches:
-            vc = pdf[column].dropna().value_counts()
-            for key, n in vc.items():
-                counters[key] = counters.get(key, 0) + int(n)
-            if len(counters) > capacity:
-                # Subtract the (capacity + 1)-th largest count from all and drop those at or below it.
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: v - cut for k, v in counters.items() if v > cut}
-        yield pd.DataFrame(
-            {"key": pd.Series(list(counters.keys()), dtype="int64"), "n": pd.Series(list(counters.values()), dtype="int64")}
-        )
-
-    return summarize
-
+def heavy_hitters(df: DataFrame, column: str, min_share: float, capacity: int = 10_000) -> DataFrame:
+    """Values of a column holding about ``min_share`` of all rows or more, with estimated counts.
 
-def heavy_hitters(df: DataFrame, column: str, min_share: float, capacity: int = 2_000) -> DataFrame:
-    """Values of a bigint column holding about ``min_share`` of all rows or more, with estimated counts.
-
-    Per partition a Misra-Gries summary of ``capacity`` counters is built; the
-    summaries are summed by key.  An estimate is at most ``rows / (capacity + 1)``
-    below the true count, so reporting estimates at or above
-    ``min_share * rows - rows / (capacity + 1)`` keeps every value with the
-    share; a value with a much smaller share cannot reach it.
+    A sketch of ``capacity`` counters misses a count by a few times ``rows / capacity`` at most, so
+    reporting estimates from three quarters of the share keeps every value with the share and none
+    with under half of it.  Nulls count as rows but not as a value.
     """
     if capacity + 1 <= 2 / min_share:
         raise ValueError("capacity must exceed 2 / min_share for the reported set to leave out values under half the share")
-    rows = df.count()
-    partial = df.select(column).mapInPandas(_misra_gries(column, capacity), "key bigint, n bigint")
-    merged = partial.groupBy("key").agg(F.sum("n").alias("n"))
-    threshold = min_share * rows - rows / (capacity + 1)
-    return merged.where(F.col("n") >= F.lit(threshold)).select(
-        F.col("key").alias(column), F.col("n").cast("bigint").alias("rows_estimate")
-    )
+    most = int(2 / min_share)
+    values = df.select(F.col(column).alias("item"))
+    top = values.where("item is not null").agg(F.expr(f"approx_top_k(item, {most}, {capacity})").alias("top"))
+    found = top.select(F.inline("top")).where(F.col("count") >= F.lit(0.75 * min_share * df.count()))
+    return found.select(F.col("item").alias(column), F.col("count").cast("bigint").alias("rows_estimate"))

@@ -32,6 +32,8 @@ def _missing(c: Column, dtype: T.DataType) -> Column:
 def _as_text(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return F.when(~F.isnan(c), c.cast("string"))
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(c).cast("string")  # local times repeat when clocks change
     if isinstance(dtype, T.DateType):
         return F.date_format(c, "yyyy-MM-dd")
     return c.cast("string")

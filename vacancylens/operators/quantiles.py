@@ -13,7 +13,7 @@ linearly interpolated between neighbours.
 
 from __future__ import annotations
 
-import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,10 +51,13 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float], ranges: int
         offsets[r] = total
         total += counts[r]
 
-    wanted = set()
+    # Positions in whole numbers: a product with 0.7 can fall just short of a whole position.
+    places = []
     for p in probs:
-        pos = (n - 1) * p
-        wanted.update({math.floor(pos), min(math.floor(pos) + 1, n - 1)})
+        share = Fraction(p).limit_denominator(10_000)
+        whole, rest = divmod((n - 1) * share.numerator, share.denominator)
+        places.append((whole, min(whole + 1, n - 1), rest / share.denominator))
+    wanted = {rank for lo, hi, _ in places for rank in (lo, hi)}
 
     def range_of(rank: int) -> int:
         for r in sorted(counts):
@@ -84,10 +87,7 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float], ranges: int
             if h["r"] == r and h["upto"] - h["c"] <= lr < h["upto"]:
                 value_at[rank] = h["x"]
     out = []
-    for p in probs:
-        pos = (n - 1) * p
-        lo = math.floor(pos)
-        hi = min(lo + 1, n - 1)
+    for lo, hi, part in places:
         a, b = value_at[lo], value_at[hi]
-        out.append(a + (b - a) * (pos - lo))
+        out.append(a + (b - a) * part)
     return out

@@ -3,8 +3,7 @@
 Raw rows are reduced to one count per (period, category) with a partial
 aggregate first; every later step (filling, shares, windows) runs on that
 small table, never on raw rows.  Missing (period, category) pairs are filled
-by pivoting on the collected category list and unpivoting back, which needs no
-cross join.
+by giving every period a row for each observed category.
 """
 
 from __future__ import annotations
@@ -14,10 +13,6 @@ from pyspark.sql import functions as F
 
 from vacancylens.schema import SCHEDULE_LABELS
 
-# Most categories a pivot may take; categories are the values of a small code column.
-MAX_CATEGORIES = 10_000
-
-
 def period_counts(df: DataFrame, period: str, category: str) -> DataFrame:
     """Rows per observed (period, category) pair, both non-null: ``(period, category, n)``."""
     return (
@@ -28,29 +23,31 @@ def period_counts(df: DataFrame, period: str, category: str) -> DataFrame:
 
 
 def observed_categories(counts: DataFrame, category: str) -> list[str]:
-    """The distinct categories of a count table, in code-point order (a bounded list)."""
-    cats = counts.select(category).distinct().orderBy(category).limit(MAX_CATEGORIES + 1).collect()
-    if len(cats) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories in {category}")
-    return [r[0] for r in cats]
-
-
-def wide_counts(counts: DataFrame, period: str, category: str, categories: list[str]) -> DataFrame:
-    """One row per observed period, one count column per category, 0 where absent."""
-    wide = counts.groupBy(period).pivot(category, categories).agg(F.sum("n"))
-    return wide.fillna(0, subset=categories).select(
-        period, *[F.col(f"`{c}`").cast("bigint").alias(c) for c in categories]
+    """The distinct categories of a count table, in code-point order."""
+    return counts.agg(F.array_sort(F.collect_set(category))).first()[0]
+
+
+def wide_counts(counts: DataFrame, period: str, names: dict[str, str]) -> DataFrame:
+    """One row per observed period, one count column per category of ``names``, 0 where absent.
+
+    ``names`` maps each category to its column's name.  Categories are compared as values, so they may
+    hold any characters, differ only in case or equal another column's name.
+    """
+    return counts.groupBy(F.col(period)).agg(
+        *[
+            F.sum(F.when(F.col("category") == F.lit(category), F.col("n")).otherwise(0)).cast("bigint").alias(name)
+            for category, name in names.items()
+        ]
     )
 
 
 def filled_counts(counts: DataFrame, period: str, category: str) -> DataFrame:
     """Counts for every observed period and every observed category, 0 where the pair is absent."""
-    categories = observed_categories(counts, category)
-    if not categories:
-        return counts.select(period, category, F.col("n").cast("bigint").alias("n"))
-    wide = wide_counts(counts, period, category, categories)
-    return wide.unpivot(period, [f"`{c}`" for c in categories], category, "n").select(
-        period, category, F.col("n").cast("bigint").alias("n")
+    pairs = counts.select(period).distinct().withColumn(
+        category, F.explode(F.lit(observed_categories(counts, category)).cast("array<string>"))
+    )
+    return pairs.join(counts, [period, category], "left").select(
+        period, category, F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
     )
 
 

@@ -74,12 +74,8 @@ def daily_schedule_wide(vacancy: DataFrame) -> DataFrame:
     counts = timeseries.period_counts(vacancy, "published_date", "schedule_name")
     known = [name for name, _ in SCHEDULE_COLUMNS]
     others = [c for c in timeseries.observed_categories(counts, "schedule_name") if c not in known]
-    names = known + others
-    wide = timeseries.wide_counts(counts, "published_date", "schedule_name", names)
-    renames = dict(SCHEDULE_COLUMNS)
-    return wide.select(
-        "published_date", *[F.col(f"`{n}`").alias(renames.get(n, n)) for n in names]
-    )
+    columns = dict(SCHEDULE_COLUMNS) | {name: name for name in others}
+    return timeseries.wide_counts(counts.withColumnRenamed("schedule_name", "category"), "published_date", columns)
 
 
 def schedule_dynamics(vacancy: DataFrame) -> DataFrame:

@@ -120,6 +120,7 @@ def ingest_pages(
     work_dir: str,
     batch: str | None = None,
     log: BatchTable | None = None,
+    metrics_log: BatchTable | None = None,
 ) -> IngestResult:
     """Append to ``store`` every valid reply item whose id it does not hold; first by (request_id, position).
 
@@ -127,7 +128,7 @@ def ingest_pages(
     quarantined pages and items and the chosen rows.  Returns the appended
     ``(id, request_id, position)`` and the run's counts.  With ``log`` the
     appended keys are also recorded there as batch ``batch``, before the store
-    append, so a replayed batch finds its record.
+    append, so a replayed batch finds its record; ``metrics_log`` likewise takes the counts.
     """
     batch = batch or f"run-{uuid.uuid4().hex}"
     parsed = materialize(parsed_replies(spread(pages)), os.path.join(work_dir, "parsed"))
@@ -146,10 +147,12 @@ def ingest_pages(
         "duplicate_ids": ids.ids_in_store(valid, stored).count(),
         "written": chosen.count(),
     }
+    metrics["stored"] = stored.distinct().count() + metrics["written"]
     if log is not None:
         log.append(chosen.select("id", "request_id", "position"), batch)
+    if metrics_log is not None:
+        metrics_log.append(spark.createDataFrame([metrics], metrics_log.schema), batch)
     store.append(chosen.select(*VACANCY_COLUMNS), batch)
-    metrics["stored"] = store.ids().distinct().count()
     return IngestResult(chosen.select("id", "request_id", "position"), metrics, work_dir)
 
 

@@ -44,8 +44,11 @@ PAGE_KEYS = ("request_id", "term", "page")
 
 def judge_pages(pages: DataFrame) -> DataFrame:
     """Add ``doc`` (parsed body), ``items`` (its list, or null) and ``reason`` (null when usable)."""
-    doc = F.try_parse_json(F.col("body"))
-    judged = pages.withColumn("doc", doc).withColumn(
+    # A body is read as the only element of a list, which text after it would break.  A repeated key is
+    # valid JSON; its last value counts.
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    bodies = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
+    judged = pages.withColumn("doc", F.when(F.size(bodies) == 1, bodies[0])).withColumn(
         "items", F.try_variant_get(F.col("doc"), "$.items", "array<variant>")
     )
     is_object = F.col("body").rlike(r"^\s*\{")

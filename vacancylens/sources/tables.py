@@ -49,7 +49,8 @@ def load_vacancy(spark: SparkSession, path: str, check: bool = True) -> DataFram
 
 
 def read_vacancy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(VACANCY_SCHEMA).parquet(table_path(tables_dir, "vacancy"))
+    """The store of a tables folder; a table with other columns or types raises :class:`SchemaMismatch`."""
+    return load_vacancy(spark, table_path(tables_dir, "vacancy"))
 
 
 def read_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ handled in ``foreachBatch``.  The state lives in tables, not in memory:
 
 * the store (or a first-seen log) holds every id ever written, so ids never
   expire and survive restarts;
-* every output of micro-batch ``b`` goes to a ``batch=mb-<b>`` folder that is
-  written whole or rewritten, and is skipped when already complete, so a
+* every output of micro-batch ``b`` of a stream goes to a folder named after both
+  (the stream by the id that its checkpoint keeps) that is written whole or rewritten, and is skipped when already complete, so a
   micro-batch replayed after a stop (including a stop between writing and
   committing progress) changes nothing;
 * "stored before" views leave the current micro-batch's own folder out, so a
@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from vacancylens.plans.ingest import first_per_id, ingest_items, ingest_pages
 from vacancylens.schema import API_PAGES_SCHEMA, HOME_CITY
-from vacancylens.session import materialize, new_work_dir, spread
+from vacancylens.session import discard, materialize, new_work_dir, spread
 from vacancylens.sources import replies
 from vacancylens.sources.store import BatchTable, VacancyStore
 from vacancylens.sources.streams import read_stream
@@ -58,8 +58,13 @@ METRICS_SCHEMA = T.StructType(
 )
 
 
-def batch_name(batch_id: int) -> str:
-    return f"mb-{batch_id:012d}"
+def batch_name(df: DataFrame, batch_id: int) -> str:
+    """The name of a micro-batch, unlike that of any other stream into the same store.
+
+    A stream keeps its id in its checkpoint, so a replay after a restart finds the same name.
+    """
+    stream = df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{stream}-{batch_id:012d}" if stream else f"mb-{batch_id:012d}"
 
 
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -88,12 +93,13 @@ class PagesIngest:
         self.metrics = BatchTable(spark, os.path.join(work_dir, "metrics"), METRICS_SCHEMA)
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
-        name = batch_name(batch_id)
+        name = batch_name(df, batch_id)
         if self.store.has_batch(name):
             return
         run_dir = os.path.join(self.work_dir, "runs", name, uuid.uuid4().hex)
-        result = ingest_pages(self.spark, df, self.store, run_dir, batch=name, log=self.log)
-        self.metrics.append(self.spark.createDataFrame([result.metrics], METRICS_SCHEMA), name)
+        ingest_pages(self.spark, df, self.store, run_dir, batch=name, log=self.log, metrics_log=self.metrics)
+        discard(self.spark, os.path.join(run_dir, "parsed"))
+        discard(self.spark, os.path.join(run_dir, "chosen"))
 
 
 class ItemsIngest:
@@ -106,11 +112,13 @@ class ItemsIngest:
         self.log = BatchTable(spark, os.path.join(work_dir, "appended"), APPENDED_LINES_SCHEMA)
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
-        name = batch_name(batch_id)
+        name = batch_name(df, batch_id)
         if self.store.has_batch(name):
             return
         run_dir = os.path.join(self.work_dir, "runs", name, uuid.uuid4().hex)
         ingest_items(self.spark, df, self.store, run_dir, batch=name, log=self.log)
+        discard(self.spark, os.path.join(run_dir, "conformed"))
+        discard(self.spark, os.path.join(run_dir, "chosen"))
 
 
 def ingest_pages_stream(
@@ -148,13 +156,14 @@ class FirstSeen:
         self.stations = BatchTable(spark, os.path.join(work_dir, "station_counts"), STATION_COUNTS)
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
-        name = batch_name(batch_id)
+        name = batch_name(df, batch_id)
         if self.seen.has_batch(name):
             return
         items = replies.parse_page_items(spread(df), ("request_id",)).select(*FIRST_SEEN_SCHEMA.fieldNames())
         first = first_per_id(items, ("request_id", "position"))
         new = first.join(self.seen.ids(exclude_batch=name), "id", "left_anti")
-        new = materialize(new, os.path.join(self.work_dir, "runs", name, uuid.uuid4().hex))
+        run_dir = os.path.join(self.work_dir, "runs", name, uuid.uuid4().hex)
+        new = materialize(new, run_dir)
         self.day_schedule.append(
             new.groupBy("published_date", "schedule_name").agg(F.count(F.lit(1)).alias("n")), name
         )
@@ -166,6 +175,7 @@ class FirstSeen:
             name,
         )
         self.seen.append(new, name)
+        discard(self.spark, run_dir)
 
     def first_occurrences(self) -> DataFrame:
         return self.seen.read().select("id", "request_id", "position")
