@@ -77,7 +77,7 @@ def with_next(docs: DataFrame, blocks: int) -> DataFrame:
         "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("doc_id", F.lit(-(2**63))).alias("at")
     ).withColumn("rank", F.col("at").cast("double"))
     cuts = sorted(set(ordered.approxQuantile("rank", [i / blocks for i in range(1, blocks)], 0.25 / blocks)))
-    splits = [-float("inf"), *cuts, float("inf")]
+    splits = [-float("inf"), *(cuts or [0.0]), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="rank", outputCol="block").transform(ordered)
     ranged = ranged.withColumn("block", F.col("block").cast("int")).drop("rank")
     firsts = ranged.groupBy("block").agg(F.min("at").alias("at"))
