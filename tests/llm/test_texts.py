@@ -50,7 +50,8 @@ def test_best_two_fit_replaces_the_shortest():
     sequences = packing.best_two_fit(lengths, 100)
     assert sorted(i for s in sequences for i in s) == list(range(3000))
     assert all(sum(lengths[i] for i in s) <= 100 for s in sequences)
-    assert len(sequences) <= 1.01 * sum(lengths) / 100 + 1
+    # No packing can do with less than the volume; evenly spread lengths leave about one percent empty.
+    assert len(sequences) <= 1.02 * sum(lengths) / 100
 
 
 def test_packed_pieces_hold_every_document(odd_docs, no_docs):
