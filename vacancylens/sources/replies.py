@@ -48,7 +48,9 @@ def judge_pages(pages: DataFrame) -> DataFrame:
     # valid JSON; its last value counts.
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     bodies = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
-    judged = pages.withColumn("doc", F.when(F.size(bodies) == 1, bodies[0])).withColumn(
+    # Named within the filter, the list is parsed once for both the test and the element.
+    single = F.get(F.filter(F.array(bodies), lambda listed: F.size(listed) == 1), F.lit(0))
+    judged = pages.withColumn("doc", F.get(single, F.lit(0))).withColumn(
         "items", F.try_variant_get(F.col("doc"), "$.items", "array<variant>")
     )
     is_object = F.col("body").rlike(r"^\s*\{")
