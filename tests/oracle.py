@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("vacancy", "api_pages", "search_terms", "vacancy_items")
+TABLES = ("vacancy", "api_pages", "search_terms", "vacancy_items", "ingest_staging", "ingest_quarantine")
 
 
 def duckdb_rows(sql: str, tables_dir: str):

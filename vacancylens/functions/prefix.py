@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacancylens.session import join_small
-
 # Keys per block; the number of blocks is (key range) / BLOCK_WIDTH.
 BLOCK_WIDTH = 1 << 16
 
@@ -28,7 +26,7 @@ def running_total(df: DataFrame, key: str, value: str, out: str, block_width: in
     offsets = totals.select("__block", F.coalesce(F.sum("__block_sum").over(before), F.lit(0)).alias("__offset"))
     inside = Window.partitionBy("__block").orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        join_small(blocked, offsets, "__block")
+        blocked.join(offsets, "__block")
         .withColumn(out, F.col("__offset") + F.sum(value).over(inside))
         .drop("__block", "__offset")
     )

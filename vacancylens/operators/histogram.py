@@ -17,10 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacancylens.session import join_small
-
-_GROUP = "__group"
-
 
 def equal_width_histogram(
     df: DataFrame,
@@ -31,38 +27,30 @@ def equal_width_histogram(
     """Histogram of ``value`` per group: ``(*group_cols, bucket, bin, freq, log_freq)``."""
     if buckets < 1:
         raise ValueError("buckets must be positive")
-    keys = list(group_cols) or [_GROUP]
-    x = F.col(value).cast("double")
-    vals = df.select(*(F.col(c) for c in group_cols), x.alias("x"))
-    if not group_cols:
-        vals = vals.withColumn(_GROUP, F.lit(0))
+    # One struct as the key also joins groups named null.
+    group = F.struct(*group_cols) if group_cols else F.struct(F.lit(0))
+    vals = df.select(group.alias("group"), F.col(value).cast("double").alias("x"))
     vals = vals.where(F.col("x").isNotNull() & ~F.isnan("x") & (F.abs("x") < float("inf")))
 
-    bounds = vals.groupBy(*keys).agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
+    bounds = vals.groupBy("group").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(buckets))
     single = F.col("hi") == F.col("lo")
     bucket = F.when(single, F.lit(0)).otherwise(
         F.least(F.floor((F.col("x") - F.col("lo")) / width), F.lit(buckets - 1))
     )
+    # Equal values share a bucket: counted first, far fewer rows meet the bounds.
+    per_value = vals.groupBy("group", "x").agg(F.count(F.lit(1)).alias("n"))
     counts = (
-        join_small(vals, bounds, keys)
-        .select(*keys, bucket.cast("int").alias("bucket"))
-        .groupBy(*keys, "bucket")
-        .agg(F.count(F.lit(1)).alias("freq"))
-    )
-    spine = bounds.select(
-        *keys,
-        "lo",
-        "hi",
-        F.explode(F.sequence(F.lit(0), F.when(single, F.lit(0)).otherwise(F.lit(buckets - 1)))).alias("bucket"),
+        per_value.join(bounds, "group")
+        .groupBy("group", bucket.cast("int").alias("bucket"))
+        .agg(F.sum("n").alias("freq"))
     )
-    out = spine.join(counts, [*keys, "bucket"], "left").select(
-        *keys,
-        F.col("bucket").cast("int").alias("bucket"),
+    last = F.when(single, F.lit(0)).otherwise(F.lit(buckets - 1))
+    spine = bounds.select("group", "lo", "hi", F.explode(F.sequence(F.lit(0), last)).alias("bucket"))
+    out = spine.join(counts, ["group", "bucket"], "left").select(
+        *[F.col("group")[c].alias(c) for c in group_cols],
+        "bucket",
         (F.col("lo") + F.col("bucket") * width).alias("bin"),
         F.coalesce("freq", F.lit(0)).cast("bigint").alias("freq"),
     )
-    out = out.withColumn("log_freq", F.when(F.col("freq") > 0, F.log10(F.col("freq").cast("double"))))
-    if not group_cols:
-        out = out.drop(_GROUP)
-    return out
+    return out.withColumn("log_freq", F.when(F.col("freq") > 0, F.log10(F.col("freq").cast("double"))))

@@ -88,9 +88,9 @@ def valid_items(converted: DataFrame) -> DataFrame:
     return converted.where(F.col("has_id") & (F.size("violations") == 0)).drop("has_id", "violations")
 
 
-def item_rejects(converted: DataFrame) -> DataFrame:
+def item_rejects(converted: DataFrame, keys: tuple[str, ...] = ("request_id", "position")) -> DataFrame:
     reason = F.when(~F.col("has_id"), F.lit(REASON_NO_ID)).when(F.size("violations") > 0, F.lit("bad_value"))
-    return converted.select("request_id", "position", reason.alias("reason"), "violations").where(
+    return converted.select(*keys, reason.alias("reason"), "violations").where(
         F.col("reason").isNotNull()
     )
 

@@ -1,4 +1,4 @@
-"""Session-level helpers: where jobs may write, and size-checked joins.
+"""Session-level helpers: where jobs may write, and how scans are spread.
 
 Jobs that must materialize intermediate results (to cut lineage, or because the
 result describes a table they wrote) write under the shared folder named by the
@@ -14,13 +14,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
-# Largest row count of a side that may be broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for materialized data, from the session settings.
@@ -68,24 +64,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    row_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join ``small`` onto ``big``, broadcasting it only when its row count is proven small.
-
-    The side is counted first; past ``row_limit`` the join is left to the
-    planner (a shuffle join, re-planned by adaptive execution).
-    """
-    n = small.count()
-    if n <= row_limit:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Give a scan of few, heavy rows at least as many partitions as the cluster has cores.
 

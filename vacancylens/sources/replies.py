@@ -18,6 +18,8 @@ Terms used throughout:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,27 +43,41 @@ REASON_BAD_VALUE = "bad_value"
 
 PAGE_KEYS = ("request_id", "term", "page")
 
+Converter = Callable[[Column], Column]
+
 
 def judge_pages(pages: DataFrame) -> DataFrame:
-    """Add ``doc`` (parsed body), ``items`` (its list, or null) and ``reason`` (null when usable)."""
+    """Add ``is_json``, ``items`` (the list in the body, or null) and ``reason`` (null when usable)."""
     # A body is read as the only element of a list, which text after it would break.  A repeated key is
     # valid JSON; its last value counts.
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     bodies = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
-    # Named within the filter, the list is parsed once for both the test and the element.
-    single = F.get(F.filter(F.array(bodies), lambda listed: F.size(listed) == 1), F.lit(0))
-    judged = pages.withColumn("doc", F.get(single, F.lit(0))).withColumn(
-        "items", F.try_variant_get(F.col("doc"), "$.items", "array<variant>")
+    parsed = F.transform(
+        F.array(bodies),
+        lambda listed: F.struct(
+            F.coalesce(F.size(listed) == 1, F.lit(False)).alias("is_json"),
+            F.try_variant_get(F.get(listed, F.lit(0)), "$.items", "array<variant>").alias("items"),
+        ),
     )
+    # Filters on generated columns stay above the generator, so each body is parsed once.
+    judged = pages.select("*", F.inline_outer(parsed))
     is_object = F.col("body").rlike(r"^\s*\{")
     reason = (
         F.when(F.col("status") >= 400, F.lit(REASON_STATUS))
-        .when(F.col("doc").isNull() | ~is_object, F.lit(REASON_MALFORMED))
+        .when(~F.col("is_json") | ~is_object, F.lit(REASON_MALFORMED))
         .when(F.col("items").isNull(), F.lit(REASON_NO_ITEMS))
     )
     return judged.withColumn("reason", reason)
 
 
+def where_once(df: DataFrame, condition: Column) -> DataFrame:
+    """Keep the rows where ``condition`` holds, working out the columns it needs only once.
+
+    A plain filter would be pushed below the projection that computes these columns, and repeat it.
+    """
+    return df.select("*", F.explode_outer(F.array(condition)).alias("__keep")).where("__keep").drop("__keep")
+
+
 def page_rejects(pages: DataFrame) -> DataFrame:
     """Requests whose reply carries no usable list of vacancies, with the first reason that applies."""
     return (
@@ -94,17 +110,29 @@ def unwrap_items(pages: DataFrame) -> DataFrame:
     )
 
 
-def convert_items(items: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+def convert_items(items: DataFrame, keep: tuple[str, ...], converters: dict[str, Converter] | None = None) -> DataFrame:
     """Convert exploded items into the 67 store columns plus ``has_id`` and ``violations``.
 
+    ``converters`` names further rules for single columns: each gets the text of a value that the
+    standard rule of its column does not convert, and returns the converted value or null.
+
     ``violations`` lists (column, raw) for every present value that does not
     convert; ``has_id`` is false when the id key is missing or JSON null.
     """
     item = F.col("item")
+    converters = converters or {}
+
+    def convert(name: str, type_: str, path: str) -> Column:
+        value = convert_variant(item, type_, path)
+        if name not in converters:
+            return value
+        text = F.try_variant_get(item, path, "string")
+        return F.coalesce(value, F.when(text.isNotNull(), converters[name](text)))
+
     values = []
     flags = []
     for f in ITEM_FIELDS:
-        value = convert_variant(item, f.type, f.json_path)
+        value = convert(f.name, f.type, f.json_path)
         values.append(value.alias(f.name))
         # The JSON kind is only needed to render the raw text of a violation.
         raw = variant_at(item, f.json_path)
@@ -113,7 +141,7 @@ def convert_items(items: DataFrame, keep: tuple[str, ...]) -> DataFrame:
             F.struct(F.lit(f.name).alias("column"), variant_text(raw, variant_kind(raw)).alias("raw")),
         )
         flags.append(violation)
-    published_date = convert_variant(item, DATE, "$.published_at").alias("published_date")
+    published_date = convert("published_date", DATE, "$.published_at").alias("published_date")
     return items.select(
         *keep,
         *values,
@@ -131,7 +159,7 @@ def converted_page_items(pages: DataFrame, keep: tuple[str, ...] = PAGE_KEYS) ->
 def parse_page_items(pages: DataFrame, keep: tuple[str, ...] = PAGE_KEYS) -> DataFrame:
     """Valid items: page keys, position and the 67 store columns."""
     conv = converted_page_items(pages, keep)
-    return conv.where(F.col("has_id") & (F.size("violations") == 0)).select(
+    return where_once(conv, F.col("has_id") & (F.size("violations") == 0)).select(
         *keep, "position", *VACANCY_COLUMNS
     )
 
@@ -139,7 +167,8 @@ def parse_page_items(pages: DataFrame, keep: tuple[str, ...] = PAGE_KEYS) -> Dat
 def type_violations(pages: DataFrame) -> DataFrame:
     """Every present raw value of a usable page's item that does not convert to its column type."""
     conv = converted_page_items(pages, ("request_id",))
-    return conv.select("request_id", "position", F.explode("violations").alias("v")).select(
+    listed = conv.select("request_id", "position", F.explode_outer("violations").alias("v"))
+    return listed.where(F.col("v").isNotNull()).select(
         "request_id", "position", F.col("v.column").alias("column"), F.col("v.raw").alias("raw")
     )
 
@@ -153,11 +182,8 @@ def item_rejects(pages: DataFrame) -> DataFrame:
     reason = F.when(~F.col("has_id"), F.lit(REASON_NO_ID)).when(
         F.size("violations") > 0, F.lit(REASON_BAD_VALUE)
     )
-    return (
-        conv.select("request_id", "position", "item_id", reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-        .select("request_id", "position", "reason", "item_id")
-    )
+    judged = conv.select("request_id", "position", reason.alias("reason"), "item_id")
+    return where_once(judged, F.col("reason").isNotNull())
 
 
 def publication_times(pages: DataFrame) -> DataFrame:
