@@ -30,6 +30,16 @@ def test_toxicity_on_held_out_labels(tables, odd_docs, no_docs):
     assert toxicity.score_toxicity(no_docs, untrained).count() == 0
 
 
+def test_toxicity_scores_do_not_follow_the_draw(tables):
+    docs, labels = tables
+    model = toxicity.train_toxicity(docs, labels, per_class=250)  # as many toxic as clean documents
+    held_out = docs.select("doc_id", "text").join(labels, "doc_id").where(~toxicity.training_rows())
+    rows = toxicity.score_toxicity(held_out, model).select("score", "toxic").collect()
+    assert abs(sum(r.score - r.toxic for r in rows)) < 0.05 * len(rows)
+    clean = [r.score for r in rows if r.toxic == 0]
+    assert sum(s >= toxicity.TOXIC for s in clean) < 0.12 * len(clean)
+
+
 def test_language_on_held_out_documents(tables, odd_docs, no_docs):
     docs, _ = tables
     prototypes = language.train_languages(docs.where(toxicity.training_rows()), per_language=300)

@@ -102,10 +102,11 @@ class Scorer:
         return float(1 / (1 + np.exp(-np.dot(self.features(text), self.weights))))
 
 
-def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
+def fit(texts: list[str], toxic: list[int], stands_for: tuple[float, float] = (1.0, 1.0)) -> ToxicityModel:
     """Build the dictionaries and the curve.  Near copies of a text count once.
 
-    With one class missing, the dictionaries are empty and every score is that class.
+    ``stands_for`` tells how many documents an ordinary and a toxic row stand for, so that scores
+    follow how common toxic documents are and not how many were drawn.  With one class missing, the dictionaries are empty and every score is that class.
     """
     distinct: dict[tuple[str, ...], tuple[str, set[str], int]] = {}
     for text, label in zip(texts, toxic, strict=True):
@@ -135,10 +136,11 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
     scorer = Scorer(ToxicityModel(toxic_content, ordinary_content, (0.0,) * 5))
     x = np.array([scorer.features(text) for text, _, _ in rows])
     y = np.array([label for _, _, label in rows])
+    size = np.array(stands_for)[y]
     weights, ridge = np.zeros(x.shape[1]), 1e-2 * np.eye(x.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        weights += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (y - p) - ridge @ weights)
+        weights += np.linalg.solve((x * (size * p * (1 - p))[:, None]).T @ x + ridge, x.T @ (size * (y - p)) - ridge @ weights)
     return ToxicityModel(toxic_content, ordinary_content, tuple(weights.tolist()))
 
 
@@ -150,12 +152,14 @@ def training_rows(doc_id: str = "doc_id"):
 def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2500) -> ToxicityModel:
     """Fit on about ``per_class`` labelled training documents of each class, drawn by a hash of their id.
 
-    The draw is the only bound: it keeps what the fitting process holds independent of the input.
+    The draw is the only bound: it keeps what the fitting process holds independent of the input.  Each
+    drawn document counts for as many as its class has for one drawn.
     Labels that are null, and labelled documents that are missing or have a null text, are left out.
     """
     known = labels.where("toxic in (0, 1)").where(training_rows()).select("doc_id", F.col("toxic").cast("int"))
     counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    share = F.when(F.col("toxic") == 1, per_class / max(counts.get(1, 1), 1)).otherwise(per_class / max(counts.get(0, 1), 1))
+    shares = [min(1.0, per_class / max(counts.get(label, 1), 1)) for label in (0, 1)]
+    share = F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0])
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).dropDuplicates(["doc_id"])
     rows = (
         docs.select("doc_id", "text")
@@ -164,7 +168,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 2500) ->
         .select("text", "toxic")
         .toPandas()
     )
-    return fit(rows["text"].tolist(), rows["toxic"].tolist())
+    return fit(rows["text"].tolist(), rows["toxic"].tolist(), (1 / shares[0], 1 / shares[1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
