@@ -71,3 +71,23 @@ def test_secrets_are_told_from_other_long_values(spark, odd_docs, no_docs):
     same = secret_scan.mask_secrets(odd_docs, forest)
     assert same.columns == odd_docs.columns and same.count() == odd_docs.count()
     assert secret_scan.mask_secrets(no_docs, forest).count() == 0
+
+
+def test_secrets_within_runs_of_characters(spark):
+    forest = secret_scan.train_secret_forest(secret_scan.example_findings(spark))
+    # Made up for the test; none of these is a real credential.
+    key = "9f1c64a9a4cd9723e1f4eafc27395915e6868ffa"
+    web = "eyJhbGciOiJIUzI1NiIsInR5cCI6IkpXVCJ9.eyJzdWIiOiIxMjM0NTY3ODkwIn0.dozjgNryP4J3jVmNHl0w5N_XgL0n3I9PlFUP0THsR8U"
+    forms = [
+        '{"id":7,"token":"%s","n":1}',
+        "https://host/?token=%s&n=1",
+        "see https://www.example.org/a/b?n=1&api_key=%s now",
+        "Authorization: Bearer %s",
+        '{"headers":{"Accept":"text/html","Authorization":"Bearer %s"}}',
+    ]
+    texts = [form % value for form in forms for value in (key, web)]
+    left = ['{"commit":"%s"}' % key, "https://host/main/service/handler/index.html", "import report_service_handler_table.model"]
+    docs = spark.createDataFrame(list(enumerate(texts + left)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in secret_scan.mask_secrets(docs, forest).collect()}
+    expected = [form % "[secret]" for form in forms for _ in (key, web)] + left
+    assert [masked[i] for i in range(len(expected))] == expected

@@ -13,9 +13,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A candidate: its neighbour (a key before "=" or ":", or the word before), then the value.
-VALUE = r"[A-Za-z0-9+/_\-]{20,}+={0,2}"
-CANDIDATE = rf"""(?<!\S)(?:[\w.$\-]{{1,40}}+\s{{0,3}}(?:=>|[=:])\s{{0,3}}|\S{{1,40}}+\s{{1,3}})?["'`(\[]{{0,2}}{VALUE}"""
+# A value: a long run of key characters, with what dots join to it as in web tokens.
+KEY = r"A-Za-z0-9+/_\-"
+VALUE = rf"(?<![{KEY}])(?:[A-Za-z0-9]{{1,19}}+\.)?+[{KEY}]{{20,}}+(?:\.[{KEY}]{{6,}}+){{0,4}}+={{0,2}}"
+# A candidate: its neighbour (a key before "=" or ":", or the word before), then the value.  It may begin
+# within a run, as in JSON or an address; a neighbour is too short to be a value itself.
+NAME = r"""(?<![\w.$\-])[\w.$\-]{1,40}+["'`\])]{0,2}\s{0,3}(?:=>|[=:])\s{0,3}"""
+WORD = rf"(?<![{KEY}])[{KEY}]{{0,19}}+[^{KEY}\s]{{0,20}}+\s{{1,3}}"
+CANDIDATE = rf"""(?:{NAME}|{WORD})?["'`(\[]{{0,2}}{VALUE}"""
 # Words of names that hold credentials, and of names that hold other long values.
 SECRET_NAMES = "token|secret|passw|pwd|api_?key|access_?key|private|credential|auth|bearer"
 OTHER_NAMES = "sha|md5|hash|commit|digest|checksum|uuid|guid|etag|revision|version|path|file|url|class|import"
@@ -74,10 +79,16 @@ def example_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     syllables = F.regexp_replace(F.substring(hexes, 1, 12), "(.)", "$1,")  # each digit is then read as a syllable
     for digit, syllable in zip("0123456789abcdef", "the ing ver con ent sch que ion ter men tra lich eau los per ati".split(), strict=True):
         syllables = F.regexp_replace(syllables, f"{digit},", syllable.upper())
-    name = drawn("token = ", "TOKEN = ", "secret: ", "api_key=", "password = ", "access_key: ", "Bearer ")
-    other = drawn("commit ", "sha256: ", "etag = ", "uuid=", "checksum ", "revision ", "digest: ")
+    name = drawn("token = ", "TOKEN = ", "secret: ", "api_key=", "password = ", "access_key: ", "Bearer ", 'token":"', 'api_key": "')
+    other = drawn("commit ", "sha256: ", "etag = ", "uuid=", "checksum ", "revision ", "digest: ", 'sha256":"', 'commit": "')
     plain = drawn("the ", "see ", "in ", "file: ", "import ", "and ", "path = ")
+    web = F.translate(mixed, "+/", "-_")
+    web_token = F.concat(F.lit("eyJ"), F.substring(web, 1, 33), F.lit(".eyJ"), F.substring(web, 20, 40), F.lit("."), F.substring(web, 40, 43))
     forms = [
+        (name, web_token, 1),
+        (drawn("", "is ", "with ", "= "), web_token, 1),
+        (drawn("https:", "http:", ""), F.concat(F.lit("//"), F.concat_ws("/", word(1), word(2), word(3), word(4))), 0),
+        (plain, F.concat_ws(".", F.concat_ws("_", word(1), word(2), word(3), word(4)), word(5)), 0),
         (name, F.substring(hexes, 1, 40), 1),
         (name, F.upper(F.substring(hexes, 1, 40)), 1),
         (name, F.substring(mixed, 1, 40), 1),
