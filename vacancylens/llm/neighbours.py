@@ -4,7 +4,8 @@ Vectors start with neighbours from small cells of random hyperplanes.  Each roun
 neighbours of every vector to one another and keeps the nearest ones, until a brute-force audit of
 some vectors finds no more than a few missing links.  A list that is full of links is saturated: it
 may have more.  Lists are therefore enlarged at the end to everything that is linked to them directly
-or through others, compared in blocks, so links are counted in full without being listed.
+or through others, compared in blocks, so links are counted in full without being listed.  Before that, groups that full
+lists keep apart are searched for links between them.
 Equal vectors are folded first.
 """
 
@@ -23,10 +24,13 @@ NEAREST = 8
 TABLES = 4
 CELL = 512
 LOT_ROWS = 20_000
-# Vectors audited, the share of their links that must be found, and the most rounds.
+# Vectors audited, how many of them should have links, the share of their links that must be found, and
+# the rounds after which new start tables are added and after which the search has failed.
 AUDITED = 200
+WITH_LINKS = 20
 RECALL = 0.99
 ROUNDS = 8
+MOST_ROUNDS = 32
 
 
 def matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -66,24 +70,26 @@ def in_cells(members: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def nearest_in_groups(members: DataFrame, rows: int) -> DataFrame:
-    """``(a, b, cosine)``: for each node the nearest others of its group ``cell``."""
+    """``(a, b, cosine)``: for each node the nearest of its group ``cell`` that are not of its ``family``."""
     lots = rows // LOT_ROWS + 1
 
     def compare(lot: pa.Table) -> pa.Table:
         lot = lot.sort_by([("cell", "ascending"), ("node", "ascending")])
         nodes, vectors, found = lot.column("node").to_numpy(), matrix(lot.column("packed")), []
+        families = lot.column("family").to_numpy()
         for start, end in runs(lot.column("cell").to_numpy()):
             if end - start < 2:
                 continue
             own, cosine = nodes[start:end], vectors[start:end] @ vectors[start:end].T
-            np.fill_diagonal(cosine, -2)
+            cosine[families[start:end, None] == families[None, start:end]] = -2
             k = min(NEAREST, end - start - 1)
             near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
             found.append((np.repeat(own, k), own[near].ravel(), np.take_along_axis(cosine, near, 1).ravel()))
         a, b, cosine = (np.concatenate(c) for c in zip(*found, strict=True)) if found else ([], [], [])
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "cosine": pa.array(cosine, pa.float64())})
+        table = pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "cosine": pa.array(cosine, pa.float64())})
+        return table.filter(pa.array(np.asarray(cosine) > -1.5, pa.bool_()))
 
-    lotted = members.select("node", "packed", "cell", F.pmod(F.col("cell"), F.lit(lots)).alias("lot"))
+    lotted = members.select("node", "packed", "family", "cell", F.pmod(F.col("cell"), F.lit(lots)).alias("lot"))
     return lotted.groupBy("lot").applyInArrow(compare, "a long, b long, cosine double")
 
 
@@ -93,9 +99,9 @@ def keep_nearest(edges: DataFrame) -> DataFrame:
     return distinct.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= NEAREST).drop("rank")
 
 
-def start_graph(vectors: DataFrame, count: int, dimensions: int) -> DataFrame:
+def start_graph(vectors: DataFrame, count: int, dimensions: int, draw: int = 0) -> DataFrame:
     """Neighbours within cells of vectors on the same side of some random hyperplanes."""
-    planes = np.random.default_rng(5).standard_normal((TABLES, max(0, (count // CELL).bit_length() - 2), dimensions))
+    planes = np.random.default_rng(5 + draw).standard_normal((TABLES, max(0, (count // CELL).bit_length() - 2), dimensions))
 
     def keyed(batches):
         for batch in batches:
@@ -103,48 +109,96 @@ def start_graph(vectors: DataFrame, count: int, dimensions: int) -> DataFrame:
             for table in range(TABLES):
                 sides = (unit @ planes[table].T > 0) @ (1 << np.arange(planes.shape[1]))
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(np.full(n, table)), pa.array(sides.astype(np.int64))], [*batch.schema.names, "table", "side"]
+                    [*batch.columns, pa.array(np.full(n, draw * TABLES + table)), pa.array(sides.astype(np.int64))], [*batch.schema.names, "table", "side"]
                 )
 
-    sided = vectors.select("node", "label", "packed").mapInArrow(
-        keyed, "node long, label string, packed binary, table long, side long"
+    sided = vectors.select("node", "label", "packed", "family").mapInArrow(
+        keyed, "node long, label string, packed binary, family long, table long, side long"
     )
     return keep_nearest(nearest_in_groups(in_cells(sided, ["label", "table", "side"]), count * TABLES))
 
 
-def introduce(graph: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
-    """One round: the neighbours of each node, in both directions, meet each other."""
-    meetings = graph.select(F.col("a").alias("host"), F.col("b").alias("node")).union(
-        graph.select(F.col("b").alias("host"), F.col("a").alias("node"))
+def introduce(graph: DataFrame, vectors: DataFrame, count: int, within: DataFrame | None = None) -> DataFrame:
+    """One round: the neighbours of each node, in both directions, meet each other.
+
+    ``within`` has neighbours of the same family, who are introduced as well.
+    """
+    pairs = graph.select("a", "b").union(within.select("a", "b")) if within else graph
+    meetings = pairs.select(F.col("a").alias("host"), F.col("b").alias("node")).union(
+        pairs.select(F.col("b").alias("host"), F.col("a").alias("node"))
     )
     meetings = meetings.union(vectors.select(F.col("node").alias("host"), "node")).distinct()
-    members = in_cells(meetings.join(vectors.select("node", "packed"), "node"), ["host"])
+    members = in_cells(meetings.join(vectors.select("node", "packed", "family"), "node"), ["host"])
     return keep_nearest(graph.union(nearest_in_groups(members, count * 2 * NEAREST)))
 
 
 def audit(graph: DataFrame, vectors: DataFrame, count: int, threshold: float) -> float:
     """The share of links, of some vectors against all, that the graph knows or needs no more.
 
-    A node whose list is full of links counts as complete: it is enlarged later.
+    A node whose list is full of links counts as complete: it is enlarged later.  If few of the vectors
+    have links, more are audited.
     """
-    sample = vectors.where(F.pmod(F.xxhash64("node"), F.lit(count)) < AUDITED).select("node", "label", "packed").limit(4 * AUDITED)
-    asked = sample.toPandas()
-    if asked.empty:
-        return 1.0
-    ids, labels = asked["node"].to_numpy(), asked["label"].to_numpy()
-    units = matrix(pa.chunked_array([pa.array(asked["packed"], pa.binary())]))
+    known = graph.where(F.col("cosine") >= threshold).groupBy("a").agg(F.count("*").alias("known"))
+    for size in (AUDITED, 16 * AUDITED):
+        true = true_links(vectors, count, threshold, size)
+        reached = F.least(F.coalesce("known", F.lit(0)), F.lit(NEAREST)) / F.least("true", F.lit(NEAREST))
+        recall, linked = true.join(known, "a", "left").agg(F.avg(reached), F.count("*")).first()
+        if linked >= WITH_LINKS or size >= count:
+            break
+    return 1.0 if recall is None else recall
+
+
+def true_links(vectors: DataFrame, count: int, threshold: float, size: int) -> DataFrame:
+    """``(a, true)``: the number of links to other families of about ``size`` vectors, if they have any."""
+    asked = vectors.where(F.pmod(F.xxhash64("node"), F.lit(count)) < size).select("node", "label", "packed", "family").toPandas()
+    ids, labels, families = asked["node"].to_numpy(np.int64), asked["label"].to_numpy(), asked["family"].to_numpy()
+    units = matrix(pa.chunked_array([pa.array(asked["packed"], pa.binary())])) if len(asked) else None
 
     def compare(batches):
-        for batch in batches:
-            cosine = units @ matrix(batch.column("packed")).T
-            nodes, own = batch.column("node").to_numpy(), np.array(batch.column("label").to_pylist(), object)
-            i, j = np.nonzero((cosine >= threshold) & (labels[:, None] == own[None, :]) & (ids[:, None] != nodes[None, :]))
+        for piece in (batch.slice(i, 1000) for batch in batches for i in range(0, batch.num_rows, 1000)):
+            if units is None:
+                continue
+            cosine = units @ matrix(piece.column("packed")).T
+            others, own = piece.column("family").to_numpy(), np.array(piece.column("label").to_pylist(), object)
+            i, j = np.nonzero(cosine >= threshold)
+            i = i[(labels[i] == own[j]) & (families[i] != others[j])]
             yield pa.RecordBatch.from_arrays([pa.array(ids[i]), pa.array(np.ones(len(i), np.int64))], ["a", "n"])
 
-    true = vectors.mapInArrow(compare, "a long, n long").groupBy("a").agg(F.sum("n").alias("true"))
-    known = graph.where(F.col("cosine") >= threshold).groupBy("a").agg(F.count("*").alias("known"))
-    reached = F.least(F.coalesce("known", F.lit(0)), F.lit(NEAREST)) / F.least("true", F.lit(NEAREST))
-    return true.join(known, "a", "left").agg(F.avg(reached)).first()[0] or 1.0
+    return vectors.mapInArrow(compare, "a long, n long").groupBy("a").agg(F.sum("n").alias("true"))
+
+
+def search(vectors: DataFrame, count: int, dimensions: int, threshold: float, within: DataFrame | None = None) -> DataFrame:
+    """The graph of neighbours of other families, refined until the audit is passed and links hardly grow."""
+    spark, graph = vectors.sparkSession, None
+    for step in range(MOST_ROUNDS):
+        if step % ROUNDS == 0:
+            start = start_graph(vectors, count, dimensions, step // ROUNDS)
+            graph = materialize(keep_nearest(graph.union(start)) if graph else start, new_work_dir(spark, "graph"))
+            links = graph.where(F.col("cosine") >= threshold).count()
+        graph = materialize(introduce(graph, vectors, count, within), new_work_dir(spark, "graph"))
+        before, links = links, graph.where(F.col("cosine") >= threshold).count()
+        if links <= 1.01 * before and audit(graph, vectors, count, threshold) >= RECALL:
+            return graph
+    raise RuntimeError(f"after {MOST_ROUNDS} rounds the neighbour graph still lacks links of the audited vectors")
+
+
+def merge_linked(groups: DataFrame, links: DataFrame, vectors: DataFrame, dimensions: int, threshold: float) -> DataFrame:
+    """``groups (node, component)``, merged until no link is found between two of them.
+
+    A link that ``links`` lacks is one of two vectors whose lists are full of nearer ones, so only those
+    are searched, for neighbours outside their own component.
+    """
+    full = links.groupBy("a").count().where(F.col("count") >= NEAREST).select(F.col("a").alias("node"))
+    while True:
+        crowded = vectors.drop("family").join(full, "node").join(groups.withColumnRenamed("component", "family"), "node")
+        crowded = materialize(crowded, new_work_dir(vectors.sparkSession, "crowded"))
+        if crowded.groupBy("label").agg(F.min("family").alias("low"), F.max("family").alias("high")).where("low < high").isEmpty():
+            return groups
+        between = search(crowded, crowded.count(), dimensions, threshold, links).where(F.col("cosine") >= threshold)
+        if between.isEmpty():
+            return groups
+        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = connected_components(known.union(between.select("a", "b")))
 
 
 def count_links(members: DataFrame, threshold: float) -> DataFrame:
@@ -185,17 +239,14 @@ def embedding_duplicates(
     spark = rows.sparkSession
     usable = materialize(usable_vectors(rows, id_col, vector_col, label_col), new_work_dir(spark, "vectors"))
     vectors = usable.groupBy("label", "packed").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-    vectors = materialize(vectors, new_work_dir(spark, "distinct"))
+    vectors = materialize(vectors.withColumn("family", F.col("node")), new_work_dir(spark, "distinct"))
     count, ids = vectors.count(), rows.select(F.col(id_col).cast("long").alias("vec_id"))
     if not count:
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     dimensions = len(vectors.first()["packed"]) // 8
-    graph = materialize(start_graph(vectors, count, dimensions), new_work_dir(spark, "graph"))
-    for _ in range(ROUNDS):
-        graph = materialize(introduce(graph, vectors, count), new_work_dir(spark, "graph"))
-        if audit(graph, vectors, count, threshold) >= RECALL:
-            break
-    groups = connected_components(graph.where(F.col("cosine") >= threshold).select("a", "b"))
+    graph = search(vectors, count, dimensions, threshold)
+    near = graph.where(F.col("cosine") >= threshold).select("a", "b")
+    groups = merge_linked(connected_components(near), near, vectors, dimensions, threshold)
     linked = vectors.join(groups, "node")
     links = count_links(linked, threshold)
     # A vector's own copies are among its links, itself not.
