@@ -91,3 +91,13 @@ def test_secrets_within_runs_of_characters(spark):
     masked = {r.doc_id: r.text for r in secret_scan.mask_secrets(docs, forest).collect()}
     expected = [form % "[secret]" for form in forms for _ in (key, web)] + left
     assert [masked[i] for i in range(len(expected))] == expected
+
+
+def test_secrets_of_rows_without_an_id_are_masked(spark):
+    forest = secret_scan.train_secret_forest(secret_scan.example_findings(spark))
+    # Made up for the test; not a real credential.
+    text = 'set token = "9f1c64a9a4cd9723e1f4eafc27395915e6868ffa"'
+    docs = spark.createDataFrame([(None, text), (None, "plain"), (None, None), (1, text)], "doc_id long, text string")
+    masked = [(r.doc_id, r.text) for r in secret_scan.mask_secrets(docs, forest).collect()]
+    clean = 'set token = "[secret]"'
+    assert sorted(masked, key=str) == sorted([(None, clean), (None, "plain"), (None, None), (1, clean)], key=str)

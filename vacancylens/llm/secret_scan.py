@@ -141,7 +141,12 @@ def scan_secrets(docs: DataFrame, forest: RandomForestClassificationModel, least
 
 
 def mask_secrets(docs: DataFrame, forest: RandomForestClassificationModel, least_score: float = 0.5) -> DataFrame:
-    """``docs`` with every credential found replaced by ``[secret]``; all rows and columns are kept."""
-    values = scan_secrets(docs, forest, least_score).groupBy("doc_id").agg(F.collect_set("value").alias("_values"))
+    """``docs`` with every credential found replaced by ``[secret]``; all rows and columns are kept.
+
+    What is found depends on the text alone, so values are joined by its hash and ids may be null or repeat.
+    """
+    key = F.xxhash64("text")
+    found = scan_secrets(docs.select(key.alias("doc_id"), "text"), forest, least_score)
+    values = found.groupBy(F.col("doc_id").alias("_key")).agg(F.collect_set("value").alias("_values"))
     masked = F.aggregate(F.coalesce("_values", F.array().cast("array<string>")), F.col("text"), lambda text, v: F.replace(text, v, F.lit(MASK)))
-    return docs.join(values, "doc_id", "left").withColumn("text", masked).select(*docs.columns)
+    return docs.withColumn("_key", key).join(values, "_key", "left").withColumn("text", masked).select(*docs.columns)
