@@ -128,3 +128,18 @@ def test_fingerprints_and_search_against_all_pairs(spark, odd_docs, no_docs):
 def test_fingerprint_plan_is_native_and_shuffles_texts_once(spark, odd_docs):
     plan = fingerprints.fingerprint_documents(odd_docs, 4)._jdf.queryExecution().optimizedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_every_detected_name_changes():
+    # Made-up names.
+    names = ["Anna", "Иван", "Γιώργος", "محمد", "李明", "王", "Łukasz", "Éa", "राम", "Li", "B", "Ö"]
+    for key in range(60):
+        made = surrogates.Surrogates(str(key).encode())
+        for name in names:
+            text, found = made.replace(f"Dr. {name}, 7")
+            assert len(found) == 1 and text.startswith("Dr. ") and text.endswith(", 7") and text != f"Dr. {name}, 7"
+        for group in surrogates.FIRST_NAMES:
+            new = [made.name(f"Dr {name}")[3:] for name in group]
+            assert sorted(new) == sorted(group) and all(a != b for a, b in zip(new, group, strict=True))
+    texts = {made.name(f"Dr {a}{b}") for a in "αβγδε" for b in "αβγδε"}
+    assert len(texts) == 25

@@ -9,7 +9,10 @@ original gets the same one in every document, without a table of what was seen.
 from __future__ import annotations
 
 import re
+import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 from hashlib import blake2b
 from math import prod
 
@@ -17,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Letters that may stand for each other.
+# Letters that may stand for each other; others stand for letters of their own script.
 LETTERS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "0123456789")
 # First names by script and gender.
 FIRST_NAMES = (
@@ -27,16 +30,37 @@ FIRST_NAMES = (
     ("алексей", "андрей", "дмитрий", "иван", "михаил", "николай", "павел", "сергей"),
 )
 TITLES = "Mr|Mrs|Ms|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа"
+# Accents and vowel signs that are characters of their own; they stay where they are.
+MARKS = "".join(c for c in map(chr, range(0x300, 0x10000)) if unicodedata.category(c).startswith("M"))
+LETTER = rf"[^\W\d_][{MARKS}]*"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 ENTITY = re.compile(
     rf"(?P<email>(?<![\w.+-])[\w.+-]{{1,64}}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     rf"|(?P<phone>\+\d{{1,3}}[ -]?\(?\d{{2,4}}\)?[ -]?\d{{3}}[ -]?\d{{2}}[ -]?\d{{2}}(?!\d))"
     rf"|(?P<ip>(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d))"
     rf"|(?P<card>(?<!\d)\d{{4}}(?:[ -]?\d{{4}}){{3}}(?!\d))"
-    rf"|(?P<name>(?<=\b)(?:{TITLES})\.? (?:[^\W\d_]+ )?[^\W\d_]+)"
+    rf"|(?P<name>(?<=\b)(?:{TITLES})\.? (?:(?:{LETTER})+ )?(?:{LETTER})+)"
 )
 CLASS_OF = {c: group for group in LETTERS for c in group}
-NAMES_OF = {name: group for group in FIRST_NAMES for name in group}
+
+
+@cache
+def other_letters() -> dict[str, str]:
+    """The letters outside ``LETTERS``, each with those of its script, kind and block."""
+    groups = defaultdict(list)
+    for c in map(chr, range(0x80, 0x32400)):
+        kind = unicodedata.category(c)
+        if kind.startswith("L") and c.lower() == c and c not in CLASS_OF:
+            upper = c.upper()
+            # Blocks keep rare forms apart from the usual letters; only those of Chinese and Korean are large.
+            block = ord(c) // (0x4E00 if 0x3400 <= ord(c) < 0xF900 else 0x100)
+            groups[unicodedata.name(c, "?").split()[0], kind, block, upper != c and len(upper) == 1 and upper.lower() == c].append(c)
+    return {c: letters for letters in map("".join, groups.values()) for c in letters}
+
+
+def class_of(letter: str) -> str | None:
+    """The letters that may stand for a small letter or digit; None if it stays."""
+    return CLASS_OF.get(letter) or (None if letter.isascii() else other_letters().get(letter))
 
 
 class Surrogates:
@@ -44,13 +68,27 @@ class Surrogates:
 
     def __init__(self, key: bytes):
         self.key = blake2b(key, digest_size=32).digest()
+        self.first_names = {name: new for group in FIRST_NAMES for name, new in self._shuffle(group, "first").items()}
+        self.single: dict[tuple[str, int], dict[int, int]] = {}
 
     def _draw(self, label: str, step: int, value: int, below: int) -> int:
         digest = blake2b(f"{label}/{step}/{value}".encode(), key=self.key, digest_size=32)
         return int.from_bytes(digest.digest(), "big") % below
 
+    def _shuffle(self, items, label: str) -> dict:
+        """Each item with the next one in a keyed order, so that none keeps its place."""
+        order = sorted(items, key=lambda item: blake2b(f"{label}/{item}".encode(), key=self.key).digest())
+        return dict(zip(order, order[1:] + order[:1], strict=True))
+
     def permute(self, digits: list[int], bases: list[int], label: str) -> list[int]:
-        """A keyed one-to-one mapping of mixed-base numbers: each half is shifted by a hash of the other."""
+        """A keyed one-to-one mapping of mixed-base numbers that leaves none in place.
+
+        Each half is shifted by a hash of the other; the next number is then taken, and the shifts taken back.
+        """
+        if len(bases) == 1:
+            if (label, bases[0]) not in self.single:
+                self.single[label, bases[0]] = self._shuffle(range(bases[0]), f"{label}/{bases[0]}")
+            return [self.single[label, bases[0]][digits[0]]]
         cut = (len(bases) + 1) // 2
         sizes = prod(bases[:cut]), prod(bases[cut:])
         halves = [0, 0]
@@ -59,6 +97,12 @@ class Surrogates:
         for step in range(8):
             side = step % 2
             halves[side] = (halves[side] + self._draw(label, step, halves[1 - side], sizes[side])) % sizes[side]
+        halves[1] = (halves[1] + 1) % sizes[1]
+        if not halves[1]:
+            halves[0] = (halves[0] + 1) % sizes[0]
+        for step in reversed(range(8)):
+            side = step % 2
+            halves[side] = (halves[side] - self._draw(label, step, halves[1 - side], sizes[side])) % sizes[side]
         out = []
         for i in reversed(range(len(bases))):
             halves[i >= cut], digit = divmod(halves[i >= cut], bases[i])
@@ -68,8 +112,9 @@ class Surrogates:
     def same_format(self, text: str, label: str) -> str:
         """Letters and digits permuted; case and all other characters stay."""
         lowered = [c.lower() for c in text]
-        places = [i for i, c in enumerate(lowered) if c in CLASS_OF]
-        groups = [CLASS_OF[lowered[i]] for i in places]
+        classes = [class_of(c) for c in lowered]
+        places = [i for i, group in enumerate(classes) if group]
+        groups = [classes[i] for i in places]
         moved = self.permute([g.index(lowered[i]) for g, i in zip(groups, places, strict=True)], [len(g) for g in groups], label)
         out = list(text)
         for i, group, digit in zip(places, groups, moved, strict=True):
@@ -102,13 +147,12 @@ class Surrogates:
         return " ".join([title, *(self._name(n) for n in names)])
 
     def _name(self, name: str) -> str:
-        group = NAMES_OF.get(name.lower())
-        if group is None:
+        new = self.first_names.get(name.lower())
+        if new is None:
             moved = self.same_format(name, "name")
-            while moved.lower() in NAMES_OF:
+            while moved.lower() in self.first_names:
                 moved = self.same_format(moved, "name")
             return moved
-        new = group[self.permute([group.index(name.lower())], [len(group)], "first")[0]]
         return new.upper() if name.isupper() and len(name) > 1 else new.capitalize() if name[0].isupper() else new
 
     def replace(self, text: str) -> tuple[str, list[dict]]:
