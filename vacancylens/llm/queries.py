@@ -7,11 +7,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancylens.llm import bpe, fingerprints, language, near_duplicates, neighbours, packing, passages, secret_scan
-from vacancylens.llm import surrogates, toxicity
+from vacancylens.llm import bpe, fingerprints, importance, infill, language, licenses, near_duplicates, neighbours
+from vacancylens.llm import packing, passages, secret_scan, surrogates, toxicity
 
 RANKS = "byte_bpe_50k.tiktoken"
 
@@ -95,3 +95,34 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     prototypes = language.train_languages(docs.where(toxicity.training_rows()))
     found = language.identify_languages(docs, prototypes)
     return found.select("doc_id", (~toxicity.training_rows()).alias("held_out"), "lang_pred", "score")
+
+
+def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How half of the documents are arranged for infilling, and that each can be put back in order."""
+    return infill.infill_documents(_read(spark, tables_dir, "documents")).drop("output")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that each document names or quotes; phrases that name one are counted apart."""
+    found = licenses.find_licenses(_read(spark, tables_dir, "documents"))
+    phrases = F.filter("found", lambda f: f["base"])
+
+    def labels(listed: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(listed, lambda f: f["label"]))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(F.transform(phrases, lambda f: f["start"])).alias("first_word"),
+        F.array_max(F.transform(phrases, lambda f: f["start"])).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda f: f["score"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the longer documents, drawn by their likeness to the benchmark texts."""
+    docs, target = (_read(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return importance.resample(docs, target).drop("n_words")
