@@ -102,13 +102,31 @@ def test_ingest_pages_stream_survives_restart_and_replay(spark, sf001, expected_
         os.link(f, os.path.join(live, os.path.basename(f) + f"-{files.index(f)}.parquet"))
     log = streaming.ingest_pages_stream(spark, live, store, work, max_files=1)
     assert as_map(log, ("request_id", "position")) == expected
-    # Replaying a micro-batch whose output was written (a stop before its progress was recorded).
-    handler = streaming.PagesIngest(spark, store, work)
-    handler(read_api_pages(spark, sf001), 0)
-    assert handler.log.read().count() == len(expected)
-    assert store.read().groupBy("id").count().where("count > 1").join(
-        read_vacancy(spark, sf001).select("id").distinct(), "id", "left_anti"
-    ).count() == 0
+    # A stop after the last micro-batch was written and before its progress was recorded.
+    rows, counted = store.read().count(), handler_metrics(spark, work)
+    forget_last_commit(work)
+    log = streaming.ingest_pages_stream(spark, live, store, work, max_files=1)
+    assert as_map(log, ("request_id", "position")) == expected
+    assert store.read().count() == rows and handler_metrics(spark, work) == counted
+    # Each micro-batch carries the number of stored ids on.
+    stored = len(expected_pages[1])
+    for written, total in counted:
+        stored += written
+        assert total == stored
+
+
+def handler_metrics(spark, work):
+    metrics = streaming.PagesIngest(spark, None, work).metrics.read()
+    return [(r.written, r.stored) for r in metrics.orderBy("stored").collect()]
+
+
+def forget_last_commit(work):
+    """Take back the record that a stream's last micro-batch is done, so that a restart repeats it."""
+    commits = os.path.join(work, "checkpoint", "commits")
+    last = str(max(int(name) for name in os.listdir(commits) if name.isdigit()))
+    os.remove(os.path.join(commits, last))
+    if os.path.exists(os.path.join(commits, f".{last}.crc")):
+        os.remove(os.path.join(commits, f".{last}.crc"))
 
 
 def test_first_seen_stream_counts(spark, sf001, expected_pages):
@@ -118,7 +136,12 @@ def test_first_seen_stream_counts(spark, sf001, expected_pages):
     live = scratch()
     for i, f in enumerate(files):
         os.link(f, os.path.join(live, f"p{i}.parquet"))
-    seen = streaming.first_seen_stream(spark, live, scratch(), max_files=1)
+    os.rename(os.path.join(live, "p2.parquet"), os.path.join(os.path.dirname(files[2]), "later.parquet"))
+    work = scratch()
+    streaming.first_seen_stream(spark, live, work, max_files=1)
+    forget_last_commit(work)
+    os.rename(os.path.join(os.path.dirname(files[2]), "later.parquet"), os.path.join(live, "p2.parquet"))
+    seen = streaming.first_seen_stream(spark, live, work, max_files=1)
     assert as_map(seen.first_occurrences(), ("request_id", "position")) == first
     valid = replies.parse_page_items(read_api_pages(spark, sf001), ("request_id",))
     keyed = {(r.request_id, r.position): r for r in valid.collect()}

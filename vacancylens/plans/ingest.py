@@ -6,12 +6,13 @@ The flow of one run:
    and write the parsed rows to a staging folder, which cuts lineage and lets
    every later step read them without parsing again;
 2. quarantine unusable pages and rejected items, with their reason;
-3. drop items whose id the store already holds (an anti join), keep the first
-   item per id by ``(request_id, position)`` (a grouped minimum, combined
-   map-side so one hot id does not load one task), and stage the choice;
-4. append the chosen rows to the store as one idempotent batch.
+3. take the first item per id by ``(request_id, position)`` (a grouped minimum,
+   combined map-side so one hot id does not load one task) and look the ids up
+   in the store's index; only keys move until here;
+4. append the columns of the new ids to the store as one idempotent batch.
 
-The store is never rewritten: the first write of an id wins.
+Rows are counted while they are written, not by jobs of their own.  The store is
+never rewritten: the first write of an id wins.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import os
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from vacancylens.functions.prefix import running_total
@@ -84,8 +85,12 @@ def item_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("position").isNotNull()).drop("status", "reason", "received")
 
 
+def is_valid() -> Column:
+    return F.col("has_id") & (F.size("violations") == 0)
+
+
 def valid_items(converted: DataFrame) -> DataFrame:
-    return converted.where(F.col("has_id") & (F.size("violations") == 0)).drop("has_id", "violations")
+    return converted.where(is_valid()).drop("has_id", "violations")
 
 
 def item_rejects(converted: DataFrame, keys: tuple[str, ...] = ("request_id", "position")) -> DataFrame:
@@ -113,6 +118,30 @@ class IngestResult:
     work_dir: str = ""
 
 
+def append_new(
+    rows: DataFrame, order: tuple[str, ...], store: VacancyStore, batch: str, work_dir: str, log: BatchTable | None = None
+) -> tuple[DataFrame, dict]:
+    """Append the first of ``rows`` by ``order`` for each id that the store lacks, as batch ``batch``.
+
+    Returns the ids appended with their ``order`` columns, and how many distinct ids were held already
+    (``duplicate_ids``) and how many were written.  With ``log`` the same keys are recorded there first,
+    so a batch that is repeated after a stop finds its record.
+    """
+    firsts = rows.groupBy("id").agg(F.min(F.struct(*order)).alias("first")).select("id", "first.*")
+    firsts = materialize(firsts, os.path.join(work_dir, "firsts"))
+    counts = Observation()
+    looked_up = store.id_index.flag(firsts).observe(
+        counts, F.count_if("held").alias("duplicate_ids"), F.count_if(~F.col("held")).alias("written")
+    )
+    new = materialize(looked_up.where(~F.col("held")).select("id", *order), os.path.join(work_dir, "new"))
+    if log is not None:
+        log.append(new, batch)
+    chosen = first_per_id(rows.join(new, ["id", *order]), order)
+    if not store.append(chosen.select(*VACANCY_COLUMNS), batch) and counts.get["written"]:
+        raise ValueError(f"the store already has a batch {batch} with other rows")
+    return new, counts.get
+
+
 def ingest_pages(
     spark: SparkSession,
     pages: DataFrame,
@@ -121,39 +150,57 @@ def ingest_pages(
     batch: str | None = None,
     log: BatchTable | None = None,
     metrics_log: BatchTable | None = None,
+    stored_before: int | None = None,
 ) -> IngestResult:
     """Append to ``store`` every valid reply item whose id it does not hold; first by (request_id, position).
 
     ``work_dir`` (in the shared folder) receives the parsed replies, the
-    quarantined pages and items and the chosen rows.  Returns the appended
+    quarantined pages and items and the keys of the new rows.  Returns the appended
     ``(id, request_id, position)`` and the run's counts.  With ``log`` the
     appended keys are also recorded there as batch ``batch``, before the store
     append, so a replayed batch finds its record; ``metrics_log`` likewise takes the counts.
+    ``stored_before`` is the number of ids in the store, if known; else its index is counted.
     """
+    parsed, counts = judged_replies(pages, os.path.join(work_dir, "parsed"))
+    return ingest_judged(spark, parsed, counts, store, work_dir, batch, log, metrics_log, stored_before)
+
+
+def judged_replies(pages: DataFrame, path: str) -> tuple[DataFrame, dict]:
+    """The parsed replies written to ``path``, and how many items they hold and how many of these are valid."""
+    counts = Observation()
+    first_of_page = F.col("position").isNull() | (F.col("position") == 0)
+    observed = parsed_replies(spread(pages)).observe(
+        counts,
+        F.coalesce(F.sum(F.when(first_of_page, F.col("received"))), F.lit(0)).alias("received"),
+        F.count_if(F.col("position").isNotNull() & is_valid()).alias("parsed"),
+    )
+    return materialize(observed, path), counts.get
+
+
+def ingest_judged(
+    spark: SparkSession,
+    parsed: DataFrame,
+    counts: dict,
+    store: VacancyStore,
+    work_dir: str,
+    batch: str | None = None,
+    log: BatchTable | None = None,
+    metrics_log: BatchTable | None = None,
+    stored_before: int | None = None,
+) -> IngestResult:
+    """:func:`ingest_pages` from what :func:`judged_replies` returned."""
     batch = batch or f"run-{uuid.uuid4().hex}"
-    parsed = materialize(parsed_replies(spread(pages)), os.path.join(work_dir, "parsed"))
-    pages_seen, converted = page_rows(parsed), item_rows(parsed)
-    pages_seen.where(F.col("reason").isNotNull()).write.parquet(os.path.join(work_dir, "rejected_pages"))
+    converted = item_rows(parsed)
+    page_rows(parsed).where(F.col("reason").isNotNull()).write.parquet(os.path.join(work_dir, "rejected_pages"))
     item_rejects(converted).write.parquet(os.path.join(work_dir, "rejected_items"))
-
-    valid = valid_items(converted)
-    stored = store.ids(exclude_batch=batch)
-    fresh = ids.new_rows_only(valid.select("id", "request_id", "position", *[c for c in VACANCY_COLUMNS if c != "id"]), stored)
-    chosen = materialize(first_per_id(fresh, ("request_id", "position")), os.path.join(work_dir, "chosen"))
-
-    metrics = {
-        "received": pages_seen.agg(F.sum("received")).first()[0] or 0,
-        "parsed": valid.count(),
-        "duplicate_ids": ids.ids_in_store(valid, stored).count(),
-        "written": chosen.count(),
-    }
-    metrics["stored"] = stored.distinct().count() + metrics["written"]
-    if log is not None:
-        log.append(chosen.select("id", "request_id", "position"), batch)
+    if stored_before is None:
+        stored_before = store.id_index.count()
+    new, written = append_new(valid_items(converted), ("request_id", "position"), store, batch, work_dir, log)
+    metrics = counts | written
+    metrics["stored"] = stored_before + metrics["written"]
     if metrics_log is not None:
         metrics_log.append(spark.createDataFrame([metrics], metrics_log.schema), batch)
-    store.append(chosen.select(*VACANCY_COLUMNS), batch)
-    return IngestResult(chosen.select("id", "request_id", "position"), metrics, work_dir)
+    return IngestResult(new, metrics, work_dir)
 
 
 def ingest_items(
@@ -169,18 +216,16 @@ def ingest_items(
     Lines without a usable id (missing, or not an integer text) are quarantined.
     """
     batch = batch or f"run-{uuid.uuid4().hex}"
-    conformed = materialize(conform_items(spread(items), ("line_id",)), os.path.join(work_dir, "conformed"))
+    counts = Observation()
+    observed = conform_items(spread(items), ("line_id",)).observe(
+        counts, F.count(F.lit(1)).alias("lines"), F.count("id").alias("usable")
+    )
+    conformed = materialize(observed, os.path.join(work_dir, "conformed"))
     conformed.where(F.col("id").isNull()).select("line_id").withColumn("reason", F.lit(REASON_NO_ID)).write.parquet(
         os.path.join(work_dir, "rejected_lines")
     )
-    usable = conformed.where(F.col("id").isNotNull())
-    fresh = ids.new_rows_only(usable, store.ids(exclude_batch=batch))
-    chosen = materialize(first_per_id(fresh, ("line_id",)), os.path.join(work_dir, "chosen"))
-    metrics = {"lines": conformed.count(), "usable": usable.count(), "written": chosen.count()}
-    if log is not None:
-        log.append(chosen.select("id", "line_id"), batch)
-    store.append(chosen.select(*VACANCY_COLUMNS), batch)
-    return IngestResult(chosen.select("id", "line_id"), metrics, work_dir)
+    new, written = append_new(conformed.where(F.col("id").isNotNull()), ("line_id",), store, batch, work_dir, log)
+    return IngestResult(new, counts.get | written, work_dir)
 
 
 # ---------------------------------------------------------------------------

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancylens.operators import ids
 from vacancylens.plans import ingest
 from vacancylens.plans.collect import clean_term, last_page
 from vacancylens.schema import VACANCY_COLUMNS
@@ -52,14 +52,13 @@ def collection_sweep(
 
     order = ("request_id", "page", "position")
     valid = ingest.valid_items(converted).select(*order, *VACANCY_COLUMNS)
-    fresh = ids.new_rows_only(valid, store.ids())
-    chosen = materialize(ingest.first_per_id(fresh, order), os.path.join(work_dir, "chosen"))
-    received, accepted, written = pages.agg(F.sum("received")).first()[0] or 0, valid.count(), chosen.count()
-    store.append(chosen.select(*VACANCY_COLUMNS), os.path.basename(work_dir))
-    appended = chosen.select(
+    received, accepted = pages.agg(F.sum("received")).first()[0] or 0, valid.count()
+    batch = f"sweep-{uuid.uuid4().hex}"
+    new, counts = ingest.append_new(valid, order, store, batch, work_dir)
+    appended = new.join(store.read_batch(batch).select("id", "name", "published_at"), "id").select(
         "id", F.col("request_id").alias("line_no"), "page", "position", "name", "published_at"
     )
-    metrics = {"received": received, "duplicate": accepted - written, "written": written}
+    metrics = {"received": received, "duplicate": accepted - counts["written"], "written": counts["written"]}
     return ingest.IngestResult(appended, metrics, work_dir)
 
 

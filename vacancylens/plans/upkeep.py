@@ -68,7 +68,7 @@ def ingest_strictly(spark: SparkSession, pages: DataFrame, store: VacancyStore,
 
     All replies are judged before the store is touched.
     """
-    parsed = materialize(ingest.parsed_replies(spread(pages)), os.path.join(work_dir, "judged"))
+    parsed, counts = ingest.judged_replies(pages, os.path.join(work_dir, "judged"))
     bad_pages = ingest.page_rows(parsed).where(F.col("reason").isNotNull())
     faults = bad_pages.select("request_id", F.lit(None).cast("int").alias("position"), "reason").unionByName(
         ingest.item_rejects(ingest.item_rows(parsed)).drop("violations")
@@ -76,7 +76,7 @@ def ingest_strictly(spark: SparkSession, pages: DataFrame, store: VacancyStore,
     found = faults.agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("request_id", "position", "reason")).alias("first")).first()
     if found["n"]:
         raise IngestFault(found["n"], *found["first"])
-    return ingest.ingest_pages(spark, pages, store, os.path.join(work_dir, "run"))
+    return ingest.ingest_judged(spark, parsed, counts, store, os.path.join(work_dir, "run"))
 
 
 # ---------------------------------------------------------------------------

@@ -64,6 +64,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_folders(spark: SparkSession, path: str) -> set[str]:
+    """The names of the folders in ``path`` that Spark reads as data; none if ``path`` does not exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return set()
+    names = {entry.getPath().getName() for entry in fs.listStatus(hpath) if entry.isDirectory()}
+    return {name for name in names if not name.startswith(("_", "."))}
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a scan of few, heavy rows at least as many partitions as the cluster has cores.
 

@@ -48,14 +48,18 @@ Converter = Callable[[Column], Column]
 
 def judge_pages(pages: DataFrame) -> DataFrame:
     """Add ``is_json``, ``items`` (the list in the body, or null) and ``reason`` (null when usable)."""
-    # A body is read as the only element of a list, which text after it would break.  A repeated key is
-    # valid JSON; its last value counts.
+    # A body is read as the first of two elements of a list, the other being its own hash: text after the
+    # body would add elements, end the list early or break it.  A repeated key is valid JSON; its last value counts.
     pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    bodies = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
+    seal = F.xxhash64("body").cast("string")
+    sealed = F.concat(F.lit("["), "body", F.lit(',"'), seal, F.lit('"]'))
+    bodies = F.try_variant_get(F.try_parse_json(sealed), "$", "array<variant>")
     parsed = F.transform(
         F.array(bodies),
         lambda listed: F.struct(
-            F.coalesce(F.size(listed) == 1, F.lit(False)).alias("is_json"),
+            F.coalesce(
+                (F.size(listed) == 2) & (F.try_variant_get(F.get(listed, F.lit(1)), "$", "string") == seal), F.lit(False)
+            ).alias("is_json"),
             F.try_variant_get(F.get(listed, F.lit(0)), "$.items", "array<variant>").alias("items"),
         ),
     )

@@ -7,18 +7,23 @@ complete is skipped, so re-running a batch (a retried job, a replayed
 streaming micro-batch) never writes its rows twice.  Reading a batch's
 "stored before" view leaves that batch's own folder out, so a batch that died
 half-written is recomputed against the same state.
+
+Rows are sorted by id within each file, and files carry a Bloom filter of their
+ids, so looking up a few ids skips most files.  Which of many ids a store holds
+is answered by its :class:`~vacancylens.sources.id_index.IdIndex`.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vacancylens.schema import VACANCY_SCHEMA
 from vacancylens.session import path_exists
+from vacancylens.sources.id_index import IdIndex
 
 BATCH_COLUMN = "batch"
 
@@ -59,8 +64,8 @@ class BatchTable:
             out = out.unionByName(p)
         return out
 
-    def ids(self, exclude_batch: str | None = None) -> DataFrame:
-        return self.read(exclude_batch).select("id")
+    def read_batch(self, batch: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.batch_path(batch))
 
     def batch_path(self, batch: str) -> str:
         return os.path.join(self.location, f"{BATCH_COLUMN}={batch}")
@@ -72,12 +77,25 @@ class BatchTable:
         """Write ``rows`` as batch ``batch``; False when that batch was already written completely."""
         if self.has_batch(batch):
             return False
-        rows.select(*self.columns).write.mode("overwrite").parquet(self.batch_path(batch))
+        self._writer(rows.select(*self.columns)).mode("overwrite").parquet(self.batch_path(batch))
         return True
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
 
 class VacancyStore(BatchTable):
     """Append-only vacancy table: ``base`` rows (read-only) plus batches appended under ``location``."""
 
     def __init__(self, spark: SparkSession, location: str, base: DataFrame | None = None):
         super().__init__(spark, location, VACANCY_SCHEMA, base)
+        # Spark reads no folder whose name begins with an underscore as part of a table.
+        self.id_index = IdIndex(self, os.path.join(location, "_ids"))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        filtered = {"parquet.bloom.filter.enabled#id": True, "parquet.bloom.filter.adaptive.enabled": True}
+        return rows.sortWithinPartitions("id").write.options(**filtered)
+
+    def find(self, ids: list[int]) -> DataFrame:
+        """The stored rows of a few ids."""
+        return self.read().where(F.col("id").isin(ids))

@@ -43,9 +43,11 @@ def load_vacancy(spark: SparkSession, path: str, check: bool = True) -> DataFram
     With ``check`` the file schema is compared with the declared one first and
     a mismatch raises :class:`SchemaMismatch` instead of returning rows.
     """
-    if check:
-        check_vacancy_schema(spark.read.parquet(path).schema)
-    return spark.read.schema(VACANCY_SCHEMA).parquet(path)
+    if not check:
+        return spark.read.schema(VACANCY_SCHEMA).parquet(path)
+    table = spark.read.parquet(path)
+    check_vacancy_schema(table.schema)
+    return table
 
 
 def read_vacancy(spark: SparkSession, tables_dir: str) -> DataFrame:

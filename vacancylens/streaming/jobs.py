@@ -1,16 +1,17 @@
 """Continuous ingest and first-seen counting with Structured Streaming.
 
 Replies (or saved items) are read as a file stream and each micro-batch is
-handled in ``foreachBatch``.  The state lives in tables, not in memory:
+written in ``foreachBatch``.  Ids never expire and survive restarts, and a
+micro-batch costs what its own rows cost, however many ids came before:
 
-* the store (or a first-seen log) holds every id ever written, so ids never
-  expire and survive restarts;
+* ingest looks the ids of a micro-batch up in the store's index, which opens only
+  the spans that these ids fall in;
+* first occurrences are a streaming aggregate per id, kept in the RocksDB state
+  store; an id is new if all its rows so far came in the current micro-batch;
 * every output of micro-batch ``b`` of a stream goes to a folder named after both
   (the stream by the id that its checkpoint keeps) that is written whole or rewritten, and is skipped when already complete, so a
   micro-batch replayed after a stop (including a stop between writing and
-  committing progress) changes nothing;
-* "stored before" views leave the current micro-batch's own folder out, so a
-  replay is computed against the same state as the first attempt.
+  committing progress) changes nothing.
 
 Within a micro-batch the first occurrence of an id is the one with the
 smallest ``(request_id, position)`` (or ``line_id``), so the result does not
@@ -26,9 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vacancylens.plans.ingest import first_per_id, ingest_items, ingest_pages
+from vacancylens.plans.ingest import ingest_items, ingest_pages
 from vacancylens.schema import API_PAGES_SCHEMA, HOME_CITY
-from vacancylens.session import discard, materialize, new_work_dir, spread
+from vacancylens.session import discard, materialize, new_work_dir
 from vacancylens.sources import replies
 from vacancylens.sources.store import BatchTable, VacancyStore
 from vacancylens.sources.streams import read_stream
@@ -58,6 +59,9 @@ METRICS_SCHEMA = T.StructType(
 )
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def batch_name(df: DataFrame, batch_id: int) -> str:
     """The name of a micro-batch, unlike that of any other stream into the same store.
 
@@ -67,10 +71,11 @@ def batch_name(df: DataFrame, batch_id: int) -> str:
     return f"{stream}-{batch_id:012d}" if stream else f"mb-{batch_id:012d}"
 
 
-def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
     """Process everything available now in micro-batches, recording progress in ``checkpoint``."""
     query = (
         stream.writeStream.foreachBatch(handler)
+        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -83,7 +88,11 @@ def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 class PagesIngest:
-    """``foreachBatch`` handler appending each micro-batch of replies to the store."""
+    """``foreachBatch`` handler appending each micro-batch of replies to the store.
+
+    The number of stored ids is counted once and then carried along, so it leaves out what another
+    stream adds to the same store in the meantime.
+    """
 
     def __init__(self, spark: SparkSession, store: VacancyStore, work_dir: str):
         self.spark = spark
@@ -91,15 +100,19 @@ class PagesIngest:
         self.work_dir = work_dir
         self.log = BatchTable(spark, os.path.join(work_dir, "appended"), APPENDED_PAGES_SCHEMA)
         self.metrics = BatchTable(spark, os.path.join(work_dir, "metrics"), METRICS_SCHEMA)
+        self.stored: int | None = None
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         name = batch_name(df, batch_id)
         if self.store.has_batch(name):
             return
         run_dir = os.path.join(self.work_dir, "runs", name, uuid.uuid4().hex)
-        ingest_pages(self.spark, df, self.store, run_dir, batch=name, log=self.log, metrics_log=self.metrics)
-        discard(self.spark, os.path.join(run_dir, "parsed"))
-        discard(self.spark, os.path.join(run_dir, "chosen"))
+        result = ingest_pages(
+            self.spark, df, self.store, run_dir, name, self.log, self.metrics, stored_before=self.stored
+        )
+        self.stored = result.metrics["stored"]
+        for staged in ("parsed", "firsts", "new"):
+            discard(self.spark, os.path.join(run_dir, staged))
 
 
 class ItemsIngest:
@@ -117,8 +130,8 @@ class ItemsIngest:
             return
         run_dir = os.path.join(self.work_dir, "runs", name, uuid.uuid4().hex)
         ingest_items(self.spark, df, self.store, run_dir, batch=name, log=self.log)
-        discard(self.spark, os.path.join(run_dir, "conformed"))
-        discard(self.spark, os.path.join(run_dir, "chosen"))
+        for staged in ("conformed", "firsts", "new"):
+            discard(self.spark, os.path.join(run_dir, staged))
 
 
 def ingest_pages_stream(
@@ -144,8 +157,24 @@ def ingest_items_stream(
 # First occurrences and running counts
 
 
+def first_occurrences(items: DataFrame) -> DataFrame:
+    """A streaming aggregate of ``items``: the first row of each id by (request_id, position), and when it came.
+
+    ``since`` and ``until`` are the times of the first and the last micro-batch that held the id.
+    """
+    payload = [c for c in FIRST_SEEN_SCHEMA.fieldNames() if c != "id"]
+    return (
+        items.select("id", F.struct(*payload).alias("row"), F.current_timestamp().alias("at"))
+        .groupBy("id")
+        .agg(F.min("row").alias("first"), F.min("at").alias("since"), F.max("at").alias("until"))
+    )
+
+
 class FirstSeen:
-    """``foreachBatch`` handler keeping the first occurrence of every id and count deltas per micro-batch."""
+    """``foreachBatch`` handler that records the ids new in each micro-batch, and counts of them.
+
+    It takes what :func:`first_occurrences` updates: the ids of the micro-batch with their whole history.
+    """
 
     def __init__(self, spark: SparkSession, work_dir: str, city: str = HOME_CITY):
         self.spark = spark
@@ -156,14 +185,10 @@ class FirstSeen:
         self.stations = BatchTable(spark, os.path.join(work_dir, "station_counts"), STATION_COUNTS)
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
+        # A repeated micro-batch is worked out again, as that also writes its state; complete outputs stay.
         name = batch_name(df, batch_id)
-        if self.seen.has_batch(name):
-            return
-        items = replies.parse_page_items(spread(df), ("request_id",)).select(*FIRST_SEEN_SCHEMA.fieldNames())
-        first = first_per_id(items, ("request_id", "position"))
-        new = first.join(self.seen.ids(exclude_batch=name), "id", "left_anti")
         run_dir = os.path.join(self.work_dir, "runs", name, uuid.uuid4().hex)
-        new = materialize(new, run_dir)
+        new = materialize(df.where("since = until").select("id", "first.*"), run_dir)
         self.day_schedule.append(
             new.groupBy("published_date", "schedule_name").agg(F.count(F.lit(1)).alias("n")), name
         )
@@ -193,7 +218,15 @@ class FirstSeen:
 def first_seen_stream(spark: SparkSession, pages_path: str, work_dir: str, max_files: int | None = None) -> FirstSeen:
     """Run the first-seen stream over the replies at ``pages_path`` until caught up."""
     handler = FirstSeen(spark, work_dir)
-    run_until_caught_up(read_stream(spark, pages_path, API_PAGES_SCHEMA, max_files), handler, os.path.join(work_dir, "checkpoint"))
+    pages = read_stream(spark, pages_path, API_PAGES_SCHEMA, max_files)
+    items = replies.parse_page_items(pages, ("request_id",))
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, ROCKSDB)  # read when the stream starts
+    try:
+        run_until_caught_up(first_occurrences(items), handler, os.path.join(work_dir, "checkpoint"), "update")
+    finally:
+        spark.conf.set(provider, before)
     return handler
 
 
