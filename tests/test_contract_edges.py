@@ -50,6 +50,9 @@ def test_bodies_and_ids(spark):
     bodies = [
         ('{"items": []} junk', "malformed"),
         ('{"items": []}, {"items": []}', "malformed"),
+        ('{"items": []}]', "malformed"),
+        ('{"items": []}] junk', "malformed"),
+        ('{"items": []}, 5', "malformed"),
         ('{"items": [], "page": 1, "page": 2}', None),
         ('[{"items": []}]', "malformed"),
         ('{"items": [{"id": 5.0}, {"id": 5}, {"id": "5.0"}, {"id": 123456789012345678901}]}', None),

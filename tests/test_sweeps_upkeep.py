@@ -5,8 +5,9 @@ from datetime import datetime
 
 import pytest
 
-from vacancylens.plans import sweeps, upkeep
+from vacancylens.plans import ingest, sweeps, upkeep
 from vacancylens.schema import API_PAGES_SCHEMA, VACANCY_SCHEMA
+from vacancylens.sources import replies as converter
 from vacancylens.sources.store import VacancyStore
 
 DAY = "2026-02-03T10:00:00+0300"
@@ -89,6 +90,67 @@ def test_recovery_uses_the_callers_converters_for_their_columns_only(spark):
     assert {r["published_at"] for r in got if r["id"] == 4} == {datetime(2026, 2, 27, 21)}
 
 
+def test_a_converter_replaces_the_rule_of_its_column(spark, tmp_path):
+    pages = replies(spark, [(1, "a", 1, [
+        item(1, salary={"from": 70000.5, "to": 5}, has_test="maybe"),
+        item(2, salary={"from": "50000"}),
+        item(3, salary={"from": None}, published_at="2026-02-28 noon"),
+        item(4, published_at="2026-02-30T10:00:00+0300"),
+        {"name": "no id"},
+    ])])
+    columns = ("id", "salary_from", "salary_to", "published_date")
+    converters = {"salary_from": upkeep.json_number, "salary_to": upkeep.json_number, "published_date": upkeep.leading_day}
+    got = upkeep.parse_columns(pages, columns, converters, str(tmp_path / "a"))
+    assert sorted(tuple(map(str, r)) for r in got.collect()) == [
+        ("1", "0", "1", "70000.5", "5.0", "2026-02-03"), ("1", "2", "3", "None", "None", "2026-02-28"),
+        ("1", "4", "None", "None", "None", "None"),
+    ]
+    rejected = spark.read.parquet(str(tmp_path / "a" / "rejected_items")).collect()
+    assert {(r.position, v.column, v.raw) for r in rejected for v in r.violations} == {
+        (1, "salary_from", "50000"), (3, "published_date", "2026-02-30T10:00:00+0300"),
+    }
+
+
+def test_a_pandas_converter_sees_values_only(spark, tmp_path):
+    pages = replies(spark, [(1, "a", 1, [item(i, salary={"from": value}) for i, value in enumerate([3, None, "7", 1, "x"])] + [item(5)])])
+
+    def tripled(values):
+        assert values.notna().all() and not values.isin(["null"]).any()
+        numbers = values.str.strip('"').where(lambda v: v.str.isdigit())
+        return numbers.astype("float") * 3
+
+    converters = {"salary_from": converter.vectorized(tripled, "double")}
+    got = upkeep.parse_columns(pages, ("id", "name", "salary_from"), converters, str(tmp_path / "a"))
+    assert {r.id: r.salary_from for r in got.collect()} == {0: 9.0, 1: None, 2: 21.0, 3: 3.0, 5: None}
+    assert {r.name for r in got.collect()} == {f"job {i}" for i in (0, 1, 2, 3, 5)}
+
+
+def test_sweeps_into_one_store_add_up(spark, tmp_path):
+    store = VacancyStore(spark, str(tmp_path / "store"), base=stored(spark, (1, "old")))
+    terms = spark.createDataFrame([(1, "a")], "line_no long, term string")
+    for day, ids in (("mon", [1, 2]), ("tue", [2, 3]), ("wed", [3])):
+        answers = replies(spark, [(1, "a", 1, [item(i) for i in ids])])
+        done = sweeps.collection_sweep(spark, terms, answers.drop("request_id"), store, str(tmp_path / day / "run"))
+        assert done.metrics == {"received": len(ids), "duplicate": 1, "written": len(ids) - 1}
+        assert [r.id for r in done.appended.collect()] == ids[1:]
+    assert sorted(r.id for r in store.read().collect()) == [1, 2, 3]
+
+
+def test_counts_of_an_ingest(spark, tmp_path):
+    pages = replies(spark, [
+        (1, "a", 1, [item(1), item(2), item(2), {"name": "no id"}]), (2, "a", 2, [item(3, has_test="maybe"), item(4), item(1)]),
+        (3, "a", 3, []), (4, "b", 1, "cut off"), (5, "b", 2, [item(2), item(5)]),
+    ])
+    base = stored(spark, (1, "old"), (9, "old"), (9, "again"))
+    store = VacancyStore(spark, str(tmp_path / "store"), base=base)
+    done = ingest.ingest_pages(spark, pages, store, str(tmp_path / "run"))
+    assert done.metrics == {"received": 9, "parsed": 7, "duplicate_ids": 1, "written": 3, "stored": 5}
+    per_request = ingest.ingest_batch_metrics(pages, base).orderBy("request_id").collect()
+    assert [tuple(r) for r in per_request] == [
+        (1, 4, 3, 1, 1, 3), (2, 3, 2, 1, 1, 4), (3, 0, 0, 0, 0, 4), (4, 0, 0, 0, 0, 4), (5, 2, 2, 1, 1, 5),
+    ]
+
+
 def test_refresh_replaces_all_rows_of_an_id_by_its_latest_version(spark, tmp_path):
     pages = replies(spark, [
         (1, "a", 1, [item(1, name="first"), item(3)]), (2, "b", 1, [item(1, name="second"), item(1, name=None)]),

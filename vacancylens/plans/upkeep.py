@@ -7,10 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacancylens.functions.convert import local_day, parse_offset_time
+from vacancylens.functions.convert import local_day, parse_offset_time, variant_kind
 from vacancylens.functions.prefix import running_total
 from vacancylens.plans import ingest
-from vacancylens.schema import VACANCY_COLUMNS
+from vacancylens.schema import BIGINT, DATE, TIMESTAMP, VACANCY_COLUMNS
 from vacancylens.session import materialize, new_work_dir, spread
 from vacancylens.sources import replies
 from vacancylens.sources.store import VacancyStore
@@ -98,11 +98,11 @@ def day_as_time(text: Column) -> Column:
 
 
 LENIENT_CONVERTERS: dict[str, replies.Converter] = {
-    "salary_from": spaced_integer,
-    "salary_to": spaced_integer,
-    "published_at": day_as_time,
-    "created_at": day_as_time,
-    "published_date": lambda text: local_day(_day_start(text)),
+    "salary_from": replies.standard(BIGINT, spaced_integer),
+    "salary_to": replies.standard(BIGINT, spaced_integer),
+    "published_at": replies.standard(TIMESTAMP, day_as_time),
+    "created_at": replies.standard(TIMESTAMP, day_as_time),
+    "published_date": replies.standard(DATE, lambda text: local_day(_day_start(text))),
 }
 
 
@@ -118,6 +118,38 @@ def recover_rejected_items(pages: DataFrame, converters: dict[str, replies.Conve
     return replies.where_once(again, F.size("violations") == 0).drop("has_id", "violations")
 
 
+# ---------------------------------------------------------------------------
+# Columns and converters of the caller's choice
+
+
+def parse_columns(
+    pages: DataFrame, columns: tuple[str, ...], converters: dict[str, replies.Converter], work_dir: str
+) -> DataFrame:
+    """``(request_id, position, *columns)`` of the items of usable pages whose values in ``columns`` all convert.
+
+    A converter replaces the standard rule of its column.  Items with a value that does not convert go to
+    ``work_dir``, with the column and the value; items without an id stay.
+    """
+    items = replies.explode_items(spread(pages), ("request_id",))
+    read = replies.convert_items(items, ("request_id", "position"), converters, columns)
+    read = materialize(read, os.path.join(work_dir, "read"))
+    rejected = read.where(F.size("violations") > 0).select("request_id", "position", "violations")
+    rejected.write.parquet(os.path.join(work_dir, "rejected_items"))
+    return read.where(F.size("violations") == 0).select("request_id", "position", *columns)
+
+
+def json_number(value: Column) -> Column:
+    """A JSON number with its fraction; a text of digits is none."""
+    is_number = variant_kind(value).rlike("^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)")
+    return F.when(is_number, F.try_variant_get(value, "$", "double"))
+
+
+def leading_day(value: Column) -> Column:
+    """The day at the start of a text, whatever follows it."""
+    text = F.when(variant_kind(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    return F.when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.try_to_date(F.substring(text, 1, 10)))
+
+
 # ---------------------------------------------------------------------------
 # Latest versions
 
@@ -183,6 +215,16 @@ def recover_rejected_items_job(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def custom_type_parse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids, exact salaries, schedules and days of the recorded replies, for pay studies that need fractions."""
+    return parse_columns(
+        read_api_pages(spark, tables_dir),
+        ("id", "salary_from", "salary_to", "schedule_name", "published_date"),
+        {"salary_from": json_number, "salary_to": json_number, "published_date": leading_day},
+        new_work_dir(spark, "custom-parse"),
+    )
+
+
 def refresh_stored_vacancies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh the stored table from the recorded replies, into a new location."""
     work = new_work_dir(spark, "refresh")

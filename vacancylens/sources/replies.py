@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ from vacancylens.functions.convert import (
     variant_value_present,
     variant_text,
 )
-from vacancylens.schema import DATE, ITEM_FIELDS, VACANCY_COLUMNS
+from vacancylens.schema import PUBLISHED_DATE, VACANCY_COLUMNS, field
 
 REASON_STATUS = "status"
 REASON_MALFORMED = "malformed"
@@ -114,42 +115,70 @@ def unwrap_items(pages: DataFrame) -> DataFrame:
     )
 
 
-def convert_items(items: DataFrame, keep: tuple[str, ...], converters: dict[str, Converter] | None = None) -> DataFrame:
-    """Convert exploded items into the 67 store columns plus ``has_id`` and ``violations``.
+def standard(type_: str, otherwise: Callable[[Column], Column] | None = None) -> Converter:
+    """The standard rule of a column type; ``otherwise`` converts the texts that this rule does not."""
 
-    ``converters`` names further rules for single columns: each gets the text of a value that the
-    standard rule of its column does not convert, and returns the converted value or null.
+    def convert(value: Column) -> Column:
+        found = convert_variant(value, type_)
+        return found if otherwise is None else F.coalesce(found, otherwise(F.try_variant_get(value, "$", "string")))
+
+    return convert
+
+
+def vectorized(function: Callable[[pd.Series], pd.Series], type_: str) -> Converter:
+    """A converter from a pandas function over the JSON texts of many values at a time.
+
+    A text keeps its quotes, so ``"5"`` differs from ``5``.  What does not convert is returned as null.
+    """
+
+    @F.pandas_udf(type_)
+    def convert(values: pd.Series) -> pd.Series:
+        present = values[values.notna()]
+        found = function(present) if len(present) else present
+        return found.reindex(values.index)
+
+    return lambda value: convert(F.to_json(value))
+
+
+def convert_items(
+    items: DataFrame,
+    keep: tuple[str, ...],
+    converters: dict[str, Converter] | None = None,
+    columns: tuple[str, ...] = VACANCY_COLUMNS,
+) -> DataFrame:
+    """Convert exploded items into ``columns`` of the store, plus ``has_id`` and ``violations``.
+
+    ``converters`` replaces the standard rule of single columns: each gets the JSON value (a Variant) and
+    returns the converted value, of any type, or null if it does not convert.  Nulls never reach it.
 
     ``violations`` lists (column, raw) for every present value that does not
     convert; ``has_id`` is false when the id key is missing or JSON null.
     """
     item = F.col("item")
     converters = converters or {}
-
-    def convert(name: str, type_: str, path: str) -> Column:
-        value = convert_variant(item, type_, path)
-        if name not in converters:
-            return value
-        text = F.try_variant_get(item, path, "string")
-        return F.coalesce(value, F.when(text.isNotNull(), converters[name](text)))
-
     values = []
     flags = []
-    for f in ITEM_FIELDS:
-        value = convert(f.name, f.type, f.json_path)
-        values.append(value.alias(f.name))
+    for name in columns:
+        f = field(name)
+        present = variant_value_present(item, f.json_path)
+        if name in converters:
+            # A pandas function sees every row, so a null is taken out of the value as well.
+            value = F.when(present, converters[name](F.when(present, variant_at(item, f.json_path))))
+        else:
+            value = convert_variant(item, f.type, f.json_path)
+        values.append(value.alias(name))
+        if name == PUBLISHED_DATE.name and "published_at" in columns and name not in converters:
+            continue  # read from the same value by the same rule
         # The JSON kind is only needed to render the raw text of a violation.
         raw = variant_at(item, f.json_path)
         violation = F.when(
-            variant_value_present(item, f.json_path) & value.isNull(),
-            F.struct(F.lit(f.name).alias("column"), variant_text(raw, variant_kind(raw)).alias("raw")),
+            present & value.isNull(),
+            F.struct(F.lit(name).alias("column"), variant_text(raw, variant_kind(raw)).alias("raw")),
         )
         flags.append(violation)
-    published_date = convert("published_date", DATE, "$.published_at").alias("published_date")
     return items.select(
         *keep,
         *values,
-        published_date,
         variant_value_present(item, "$.id").alias("has_id"),
         F.filter(F.array(*flags), lambda x: x.isNotNull()).alias("violations"),
     )
