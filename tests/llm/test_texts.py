@@ -24,21 +24,26 @@ def test_ids_equal_both_tokenizer_libraries():
     with open(tokenizer_file(), "rb") as file:
         ranks = file.read()
     pairs, words = bpe.BytePairs(ranks), packing.WordTokenizer(ranks)
+    tokens = bpe.TokenBytes(pairs.ids)
     rank_based = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=pairs.ids, special_tokens={})
     merge_based = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     merge_based.encode_special_tokens = True
-    texts = [*random_texts(2000), "a" * 3000, "\n \n b", "a   b ", "\x1c a", "<|endoftext|> x"]
+    rng = random.Random(9)
+    unbroken = ["".join(rng.choice("etaé中") for _ in range(n)) for n in (*range(150, 260, 7), 400, 5000)]
+    texts = [*random_texts(2000), *unbroken, "a" * 3000, "\n \n b", "a   b ", "\x1c a", "<|endoftext|> x"]
     for text, one, two in zip(texts, pairs.cache.encode(texts), words.cache.encode(texts), strict=True):
         expected = rank_based.encode_ordinary(text)
         assert expected == merge_based.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(one, "<u4").tolist() == np.frombuffer(two, "<u4").tolist() == expected, text
-        assert pairs.decode(one) == text.encode()
+        assert tokens.decode(one) == text.encode()
 
 
 def test_round_trip_of_odd_rows(odd_docs, no_docs):
     decoded = bpe.decode_ids(bpe.encode_texts(odd_docs, tokenizer_file()), tokenizer_file()).collect()
     expected = [((r.text or "").encode(), r.doc_id) for r in odd_docs.collect()]
     assert sorted(((bytes(r.text_bytes), r.doc_id) for r in decoded), key=str) == sorted(expected, key=str)
+    at_once = bpe.encode_texts(odd_docs, tokenizer_file(), decoded=True).collect()
+    assert sorted(at_once, key=str) == sorted(decoded, key=str)
     assert bpe.encode_texts(no_docs, tokenizer_file()).count() == 0
 
 

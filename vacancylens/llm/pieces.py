@@ -44,8 +44,8 @@ def blocks(texts: Iterable[str]) -> Iterator[list[str]]:
 class WordCache:
     """Packed ids of texts, from a function that gives the packed ids of any list of strings."""
 
-    def __init__(self, encode_parts: Callable[[list[str]], list[bytes]]):
-        self.encode_parts = encode_parts
+    def __init__(self, encode_parts: Callable[[list[str]], list[bytes]], remembered: int = REMEMBERED):
+        self.encode_parts, self.remembered = encode_parts, remembered
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
@@ -54,7 +54,7 @@ class WordCache:
             split = [[t] if INSIDE_RUN.search(t) else t.split(" ") for t in block]
             firsts = self.encode_parts([parts[0] for parts in split])
             words = set().union(*(parts[1:] for parts in split))
-            if len(self.known) > REMEMBERED:
+            if len(self.known) > self.remembered:
                 self.known = {}
             new = list(words - self.known.keys())
             self.known.update(zip(new, self.encode_parts([" " + w for w in new]), strict=True))

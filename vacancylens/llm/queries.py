@@ -44,8 +44,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of the token ids of each document and of the text they decode to."""
-    encoded = bpe.encode_texts(_read(spark, tables_dir, "documents"), tokenizer_file())
-    return bpe.decode_ids(encoded, tokenizer_file()).select(
+    return bpe.encode_texts(_read(spark, tables_dir, "documents"), tokenizer_file(), decoded=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text_bytes", 256).alias("decoded_sha256")
     )
 
