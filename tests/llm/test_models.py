@@ -64,8 +64,8 @@ def test_secrets_are_told_from_other_long_values(spark, odd_docs, no_docs):
         "a" * 200_000,
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = [(r.doc_id, r.start, r.length) for r in secret_scan.scan_secrets(docs, forest).collect()]
-    assert found == [(0, texts[0].index(key) + 1, 40)]
+    found = sorted((r.doc_id, r.start, r.length) for r in secret_scan.scan_secrets(docs, forest).collect())
+    assert found == [(0, texts[0].index(key) + 1, 40), (0, texts[0].rindex(key) + 1, 40)]
     masked = {r.doc_id: r.text for r in secret_scan.mask_secrets(docs, forest).collect()}
     assert masked == dict(enumerate(texts)) | {0: 'set token = "[secret]" and again [secret].'}
     same = secret_scan.mask_secrets(odd_docs, forest)
@@ -101,3 +101,28 @@ def test_secrets_of_rows_without_an_id_are_masked(spark):
     masked = [(r.doc_id, r.text) for r in secret_scan.mask_secrets(docs, forest).collect()]
     clean = 'set token = "[secret]"'
     assert sorted(masked, key=str) == sorted([(None, clean), (None, "plain"), (None, None), (1, clean)], key=str)
+
+
+def test_secret_formats_that_the_forest_never_saw(spark):
+    made = secret_scan.Examples(seed=5)
+    groups = [("hexadecimal key", "long word"), ("mixed key", "identifier"), ("chat key", "path"), ("upper-case key", "address")]
+    right = {0.0: [], 1.0: []}
+    for left_out in groups:
+        forest = secret_scan.train_secret_forest(secret_scan.example_findings(spark, left_out=left_out))
+        rows = [(i, f"x {a}{b} x", c) for i, (a, b, c) in enumerate(made.rows(300, left_out))]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, label double")
+        found = {r.doc_id for r in secret_scan.scan_secrets(docs, forest).collect()}
+        for i, _, label in rows:
+            right[label].append((i in found) == bool(label))
+    recall, kept = (sum(right[label]) / len(right[label]) for label in (1.0, 0.0))
+    assert recall > 0.8 and kept > 0.95, (recall, kept)
+
+
+def test_short_passwords_and_clashing_columns(spark):
+    forest = secret_scan.train_secret_forest(secret_scan.example_findings(spark))
+    # Made up for the test; none of these is a real credential.
+    texts = ['password = "Xk9vQ2mL7p" twice Xk9vQ2mL7p', "DB_PASSWORD: r7!Kq2zW9x", "password: required", "the secret: nothing", "pwd=short"]
+    docs = spark.createDataFrame([(i, t, "k", [1], 2.0) for i, t in enumerate(texts)], "doc_id int, text string, _key string, found array<int>, row double")
+    masked = secret_scan.mask_secrets(docs, forest)
+    assert masked.columns == docs.columns
+    assert [r.text for r in masked.orderBy("doc_id").collect()] == ['password = "[secret]" twice [secret]', "DB_PASSWORD: [secret]", *texts[2:]]
