@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -44,10 +45,17 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` and read it back, cutting its lineage.
 
-    A written table survives the loss of any executor, unlike cached blocks.
+    A written table survives the loss of any executor, unlike cached blocks.  What was shuffled for it
+    is deleted at once instead of when the driver next collects garbage, as nothing reads it again.
     """
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    before = spark.conf.get(SHUFFLE_CLEANUP_KEY, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_KEY, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_KEY, before)
+    return spark.read.parquet(path)
 
 
 def discard(spark: SparkSession, path: str) -> None:
