@@ -4,8 +4,9 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from vacancylens.operators import grid, histogram, timeseries
+from vacancylens.operators import flatten, grid, histogram, ids, timeseries
 from vacancylens.plans import analysis
+from vacancylens.schema import VACANCY_FIELDS, VACANCY_SCHEMA
 
 
 def test_histogram_edges(spark):
@@ -57,3 +58,49 @@ def test_labels(spark):
     df = spark.createDataFrame([("Полный день",), ("Другой",)], "s string")
     got = [r[0] for r in df.select(timeseries.schedule_label(F.col("s"))).collect()]
     assert got == ["Full day", "Другой"]
+
+
+def test_nested_objects_are_lifted_at_any_depth(spark):
+    schema = "id int, a struct<b:struct<`240`:string,c:int>,d:array<int>>, a_d string, plain array<struct<x:int>>"
+    row = (1, (("u", 5), [1, 2]), "hidden by the nested value", [(7,)])
+    flat = flatten.flatten_structs(spark.createDataFrame([row, (2, None, "x", None)], schema))
+    assert flat.columns == ["id", "plain", "a_b_240", "a_b_c", "a_d"]
+    assert [tuple(r) for r in flat.orderBy("id").collect()] == [(1, [(7,)], "u", 5, [1, 2]), (2, None, None, None, None)]
+
+
+def test_lists_of_objects_become_parallel_lists(spark):
+    schema = "id int, stops array<struct<name:string,line:int>>, days array<string>"
+    rows = [(1, [("a", 1), ("b", None), None], ["sat"]), (2, [], []), (3, None, None)]
+    out = flatten.transpose_lists(spark.createDataFrame(rows, schema), keys=("id",))
+    assert out.columns == ["id", "stops_name", "stops_line", "days"]
+    assert [tuple(r) for r in out.orderBy("id").collect()] == [
+        (1, ["a", "b", None], [1, None, None], ["sat"]), (2, None, None, None), (3, None, None, None),
+    ]
+
+
+def test_only_rows_without_a_gap_are_complete(spark):
+    full = {f.name: {"bigint": 1, "string": "", "double": 0.0, "timestamp": datetime.datetime(2026, 1, 5), "date": datetime.date(2026, 1, 5)}[f.type] for f in VACANCY_FIELDS}
+    rows = [full, full, full | {"id": 2, "url": None}, full | {"id": 3, "address_lat": float("nan")}, full | {"id": 4}]
+    store = spark.createDataFrame([tuple(r.values()) for r in rows], VACANCY_SCHEMA)
+    assert sorted(tuple(r) for r in ids.complete_rows(store).collect()) == [(1, 2), (4, 1)]
+
+
+def test_id_sets_are_exact_and_skip_nulls(spark):
+    batch, store = (spark.createDataFrame([(i,) for i in rows], "id long") for rows in ([1, 1, 2, None, 5], [2, 3, 3, None]))
+
+    def values(df):
+        return sorted((r.id for r in df.collect()), key=str)
+
+    assert values(ids.ids_in_store(batch, store)) == [2]
+    assert values(ids.ids_not_in_store(batch, store)) == [1, 5]
+    assert values(ids.ids_after_write(batch, store)) == [1, 2, 3, 5]
+    assert values(ids.keep_ids(batch, store)) == [2]
+    assert values(ids.new_rows_only(batch, store)) == [1, 1, 5, None]
+
+
+def test_groups_may_have_their_own_number_of_buckets(spark):
+    df = spark.createDataFrame([("a", i) for i in range(11)] + [(None, i) for i in (0, 9)], "g string, x int")
+    rows = histogram.equal_width_histogram(df, "x", F.when(F.col("g") == "a", 2).otherwise(3), ("g",)).collect()
+    assert {(r.g, r.bucket, r.bin, r.freq) for r in rows} == {
+        ("a", 0, 0.0, 5), ("a", 1, 5.0, 6), (None, 0, 0.0, 1), (None, 1, 3.0, 0), (None, 2, 6.0, 1),
+    }

@@ -29,3 +29,15 @@ def test_city_station_filter_reaches_scan(spark, sf001):
 def test_analyses_run_without_python(spark, sf001, job):
     plan = plan_text(job(spark, sf001))
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan and "MapInPandas" not in plan
+
+
+@pytest.mark.parametrize("job", [A.urban_suburban_salaries_job, A.salary_histogram_job, A.salary_histogram_by_schedule_job])
+def test_histograms_read_the_store_once(spark, sf001, job):
+    assert plan_text(job(spark, sf001)).count("FileScan parquet") == 1
+
+
+def test_area_and_box_filters_of_the_salary_segments_reach_the_scan(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = plan_text(A.urban_suburban_salaries_job(spark, sf001))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "EqualTo(area_id,2)" in plan and "GreaterThan(address_lat,58.0)" in plan and "LessThan(address_lng,31.0)" in plan

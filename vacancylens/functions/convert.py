@@ -68,10 +68,6 @@ def variant_kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def variant_present(v: Column) -> Column:
-    return v.isNotNull() & ~F.is_variant_null(v)
-
-
 def variant_text(v: Column, kind: Column) -> Column:
     """The value as text: a JSON string without quotes, anything else as its JSON text."""
     return F.when(kind == "STRING", F.try_variant_get(v, "$", "string")).otherwise(F.to_json(v))

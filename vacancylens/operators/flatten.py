@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vacancylens.functions.convert import convert_typed, local_day, text_to_bigint
+from vacancylens.functions.convert import convert_typed, local_day
 from vacancylens.schema import ITEM_FIELDS
 
 
@@ -105,11 +105,3 @@ def conform_items(items: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> Dat
     else:
         cols.append(F.lit(None).cast("date").alias("published_date"))
     return items.select(*cols)
-
-
-def item_id(items: DataFrame) -> Column:
-    """The id of a saved item as an integer, null when missing or not an integer text."""
-    col, dtype = _resolve(items.schema, ("id",))
-    if col is None:
-        return F.lit(None).cast("bigint")
-    return text_to_bigint(col) if isinstance(dtype, T.StringType) else col.cast("bigint")

@@ -1,9 +1,9 @@
 """Equal-width histograms over each group's own value range.
 
-The bounds (min, max) of each group are one small aggregate; each value is
-then bucketed with a per-row expression and counted with a map-side partial
-aggregate, so even a group holding most rows is combined before the shuffle.
-Empty buckets are listed from a spine of the bucket numbers.
+Equal values are counted first, with a map-side partial aggregate, so even a
+group holding most rows is combined before the shuffle.  The bounds of each
+group are then a window over its distinct values, and the rows are read once.
+Empty buckets are listed from a sequence of the bucket numbers.
 
 Semantics: values are the non-null, finite values; ``w = (hi - lo) / n``;
 value ``x`` goes to bucket ``min(floor((x - lo) / w), n - 1)``; ``bin`` is the
@@ -14,43 +14,45 @@ a group with no values has no rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def equal_width_histogram(
     df: DataFrame,
     value: str,
-    buckets: int,
+    buckets: int | Column,
     group_cols: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Histogram of ``value`` per group: ``(*group_cols, bucket, bin, freq, log_freq)``."""
-    if buckets < 1:
-        raise ValueError("buckets must be positive")
-    # One struct as the key also joins groups named null.
+    """Histogram of ``value`` per group: ``(*group_cols, bucket, bin, freq, log_freq)``.
+
+    ``buckets`` may be a column that depends on the group, for groups with different numbers of buckets.
+    """
+    if isinstance(buckets, int):
+        if buckets < 1:
+            raise ValueError("buckets must be positive")
+        buckets = F.lit(buckets)
     group = F.struct(*group_cols) if group_cols else F.struct(F.lit(0))
-    vals = df.select(group.alias("group"), F.col(value).cast("double").alias("x"))
+    vals = df.select(group.alias("group"), buckets.alias("buckets"), F.col(value).cast("double").alias("x"))
     vals = vals.where(F.col("x").isNotNull() & ~F.isnan("x") & (F.abs("x") < float("inf")))
 
-    bounds = vals.groupBy("group").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / F.lit(float(buckets))
+    whole = Window.partitionBy("group", "buckets")
+    per_value = vals.groupBy("group", "buckets", "x").agg(F.count(F.lit(1)).alias("n"))
+    bounded = per_value.withColumns({"lo": F.min("x").over(whole), "hi": F.max("x").over(whole)})
+    width = (F.col("hi") - F.col("lo")) / F.col("buckets").cast("double")
     single = F.col("hi") == F.col("lo")
     bucket = F.when(single, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("x") - F.col("lo")) / width), F.lit(buckets - 1))
-    )
-    # Equal values share a bucket: counted first, far fewer rows meet the bounds.
-    per_value = vals.groupBy("group", "x").agg(F.count(F.lit(1)).alias("n"))
-    counts = (
-        per_value.join(bounds, "group")
-        .groupBy("group", bucket.cast("int").alias("bucket"))
-        .agg(F.sum("n").alias("freq"))
+        F.least(F.floor((F.col("x") - F.col("lo")) / width), F.col("buckets") - 1)
     )
-    last = F.when(single, F.lit(0)).otherwise(F.lit(buckets - 1))
-    spine = bounds.select("group", "lo", "hi", F.explode(F.sequence(F.lit(0), last)).alias("bucket"))
-    out = spine.join(counts, ["group", "bucket"], "left").select(
+    keys = ["group", "buckets", "lo", "hi"]
+    counts = bounded.groupBy(*keys, bucket.cast("int").alias("bucket")).agg(F.sum("n").alias("freq"))
+    # One map entry per filled bucket: the number of buckets bounds these maps.
+    filled = counts.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("bucket", "freq"))).alias("filled"))
+    last = F.when(single, F.lit(0)).otherwise(F.col("buckets") - 1)
+    out = filled.select("*", F.explode(F.sequence(F.lit(0), last)).alias("bucket")).select(
         *[F.col("group")[c].alias(c) for c in group_cols],
         "bucket",
         (F.col("lo") + F.col("bucket") * width).alias("bin"),
-        F.coalesce("freq", F.lit(0)).cast("bigint").alias("freq"),
+        F.coalesce(F.try_element_at("filled", F.col("bucket")), F.lit(0)).cast("bigint").alias("freq"),
     )
     return out.withColumn("log_freq", F.when(F.col("freq") > 0, F.log10(F.col("freq").cast("double"))))

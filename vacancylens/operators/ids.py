@@ -65,7 +65,7 @@ def repeated_ids(store: DataFrame) -> DataFrame:
     collapse map-side, so an id with very many copies stays cheap.
     """
     per_id = store.groupBy("id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
-    rows = store.join(per_id.select("id"), "id", "left_semi")
+    rows = keep_ids(store, per_id)
     versions = rows.groupBy(*VACANCY_COLUMNS).agg(F.count(F.lit(1)).alias("__n"))
     variants = versions.groupBy("id").agg(F.count(F.lit(1)).alias("variants"))
     return per_id.join(variants, "id").select(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vacancylens.operators.quantiles import exact_quantiles
+from vacancylens.operators.quantiles import column_values, quantiles_of_columns
 
 # Column types that get a most-frequent value (text, integers, dates).
 MODE_TYPES = ("string", "bigint", "date")
@@ -137,45 +137,45 @@ def column_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def decile_edges(df: DataFrame, column: str) -> list[float] | None:
-    """Deciles of the non-null values: edge k at position (n - 1) * k / 10, linearly interpolated.
+def modal_bins(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The decile interval of each column that holds the most values: ``(column, low, high, count, share)``.
 
-    Computed exactly by range counting (:mod:`vacancylens.operators.quantiles`),
-    so no task holds all distinct values of the column.
+    Decile edges are exact (:mod:`vacancylens.operators.quantiles`): edge k stands at position
+    (n - 1) * k / 10, linearly interpolated.  Equal edges merge; intervals are right-closed
+    ``(e_j, e_j+1]`` and the first also holds ``e_0``.  Ties go to the lowest interval.  Columns without
+    values are left out.
     """
-    return exact_quantiles(df, column, [k / 10 for k in range(11)])
-
+    found = quantiles_of_columns(df, columns, [k / 10 for k in range(11)])
+    columns = [c for c in columns if c in found]
+    if not columns:
+        return df.sparkSession.createDataFrame([], "column string, low double, high double, count bigint, share double")
+    edges = [sorted(set(found[c])) for c in columns]
+
+    def interval(i: int, x: Column) -> Column:
+        below = F.lit(0)
+        for edge in edges[i]:
+            below = below + (x > F.lit(edge)).cast("int")
+        return F.greatest(below - 1, F.lit(0))
+
+    counts = column_values(df, columns, interval).groupBy("c", "tag").agg(F.count(F.lit(1)).alias("n"))
+    best = counts.groupBy("c").agg(
+        F.sum("n").alias("total"), F.min(F.struct((-F.col("n")).alias("neg"), F.col("tag").alias("j"))).alias("best")
+    )
 
-def modal_bin(df: DataFrame, column: str) -> DataFrame | None:
-    """The decile interval of ``column`` holding the most values: ``(column, low, high, count, share)``.
+    def listed(values: list) -> Column:
+        return F.element_at(F.array(*[F.lit(v) for v in values]), F.col("c") + 1)
 
-    Equal edges merge; intervals are right-closed ``(e_j, e_j+1]`` and the first
-    also holds ``e_0``.  Ties go to the lowest interval.  None without values.
-    """
-    edges = decile_edges(df, column)
-    if edges is None:
-        return None
-    merged = sorted(set(edges))
-    lows = merged[:-1] if len(merged) > 1 else merged
-    highs = merged[1:] if len(merged) > 1 else merged
-    x = F.col(column).cast("double")
-    vals = df.select(x.alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
-    below = F.lit(0)
-    for e in merged:
-        below = below + (F.col("x") > F.lit(e)).cast("int")
-    interval = F.greatest(below - 1, F.lit(0))
-    counts = vals.groupBy(interval.alias("j")).agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.agg(
-        F.sum("n").alias("total"),
-        F.min(F.struct((-F.col("n")).alias("neg"), F.col("j").alias("j"))).alias("best"),
-    )
-    low_arr = F.array(*[F.lit(v) for v in lows])
-    high_arr = F.array(*[F.lit(v) for v in highs])
-    j = F.col("best.j")
-    return totals.select(
-        F.lit(column).alias("column"),
-        F.element_at(low_arr, j + 1).alias("low"),
-        F.element_at(high_arr, j + 1).alias("high"),
+    low, high = (listed_edges([e[k:] or e for e in edges]) for k in (0, 1))
+    return best.select(
+        listed(columns).alias("column"),
+        low.alias("low"),
+        high.alias("high"),
         (-F.col("best.neg")).cast("bigint").alias("count"),
         ((-F.col("best.neg")) / F.col("total")).alias("share"),
     )
+
+
+def listed_edges(edges: list[list[float]]) -> Column:
+    """The edge of column ``c`` that begins or ends its interval ``best.j``."""
+    table = F.array(*[F.array(*[F.lit(v) for v in e]) for e in edges])
+    return F.element_at(F.element_at(table, F.col("c") + 1), F.col("best.j") + 1)

@@ -105,22 +105,18 @@ def urban_suburban_salaries(vacancy: DataFrame, exclude_core: bool = False) -> D
     eastern meridian; ``exclude_core`` leaves out the whole core box instead.
     """
     lat, lng = F.col("address_lat"), F.col("address_lng")
-    area = F.col("area_id") == F.lit(HOME_AREA)
-    city = F.col("address_city")
-    urban = area & in_city() & URBAN_CORE.contains(lat, lng)
     if exclude_core:
         outside = (lng < URBAN_CORE.lng_lo) | (lng > URBAN_CORE.lng_hi) | (lat < URBAN_CORE.lat_lo) | (lat > URBAN_CORE.lat_hi)
     else:
         outside = (lng != F.lit(URBAN_CORE.lng_hi)) | (lat < URBAN_CORE.lat_lo) | (lat > URBAN_CORE.lat_hi)
-    suburban = area & city.isNotNull() & (city != F.lit(HOME_CITY)) & SUBURBAN_BOX.contains(lat, lng) & outside
-    tagged = vacancy.select(
-        F.when(urban, F.lit("urban")).when(suburban, F.lit("suburban")).alias("segment"), "salary_from"
-    ).where(F.col("segment").isNotNull())
-    parts = []
-    for name, buckets in (("urban", URBAN_BUCKETS), ("suburban", SUBURBAN_BUCKETS)):
-        seg = tagged.where(F.col("segment") == name)
-        parts.append(histogram.equal_width_histogram(seg, "salary_from", buckets, ("segment",)))
-    return parts[0].unionByName(parts[1])
+    segment = F.when(in_city(), F.when(URBAN_CORE.contains(lat, lng), F.lit("urban"))).when(outside, F.lit("suburban"))
+    # The outer box holds the core as well: area and box are filtered while the store is read.
+    near = vacancy.where(
+        (F.col("area_id") == F.lit(HOME_AREA)) & F.col("address_city").isNotNull() & SUBURBAN_BOX.contains(lat, lng)
+    )
+    tagged = near.select(segment.alias("segment"), "salary_from").where(F.col("segment").isNotNull())
+    buckets = F.when(F.col("segment") == "urban", F.lit(URBAN_BUCKETS)).otherwise(F.lit(SUBURBAN_BUCKETS))
+    return histogram.equal_width_histogram(tagged, "salary_from", buckets, ("segment",))
 
 
 def salary_histogram(vacancy: DataFrame, buckets: int = SALARY_BUCKETS) -> DataFrame:

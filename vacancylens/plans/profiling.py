@@ -20,15 +20,7 @@ LARGE_EMPLOYER_SHARE = 0.01
 
 def modal_bins(vacancy: DataFrame, columns=BINNED_COLUMNS) -> DataFrame:
     """Per binned column with values: its fullest decile interval and that interval's share."""
-    parts = [p for p in (profile.modal_bin(vacancy, c) for c in columns) if p is not None]
-    if not parts:
-        return vacancy.sparkSession.createDataFrame(
-            [], "column string, low double, high double, count bigint, share double"
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return profile.modal_bins(vacancy, list(columns))
 
 
 def compact(store: DataFrame, target: str) -> DataFrame:

@@ -12,8 +12,3 @@ from importlib import resources
 
 def reference_sql(name: str) -> str:
     return resources.files("vacancylens.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
-
-
-def reference_names() -> list[str]:
-    folder = resources.files("vacancylens.plans").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
