@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 
 from vacancylens.llm import language, secret_scan, toxicity
@@ -126,3 +127,9 @@ def test_short_passwords_and_clashing_columns(spark):
     masked = secret_scan.mask_secrets(docs, forest)
     assert masked.columns == docs.columns
     assert [r.text for r in masked.orderBy("doc_id").collect()] == ['password = "[secret]" twice [secret]', "DB_PASSWORD: [secret]", *texts[2:]]
+
+
+def test_many_short_texts_are_bundled_in_parts():
+    bundler = language.Bundler()
+    texts = [f"ab{chr(97 + i % 26)} {chr(97 + i % 7)}cd" for i in range(2500)]
+    assert (bundler.bundle(texts) == np.concatenate([bundler.bundle([t]) for t in texts])).all()

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -135,6 +136,33 @@ def test_fingerprint_plan_is_native_and_shuffles_texts_once(spark, odd_docs):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_every_mention_of_a_name_is_replaced_alike():
+    made = surrogates.Surrogates(b"key")
+    # Made-up people and numbers.
+    text, found = made.replace("Smith? Mr. John Smith called. Smith said JOHN will return; Smithson's not Smith. Ask Dr. Smith")
+    assert not re.search(r"(?<!\w)(John|JOHN|Smith)(?!\w)", text) and "Smithson's" in text
+    first, last = text.split("Mr. ")[1].split(" called")[0].split(" ")
+    assert text == f"{last}? Mr. {first} {last} called. {last} said {first.upper()} will return; Smithson's not {last}. Ask Dr. {last}"
+    assert all(text[e["start"] : e["start"] + e["length"]] == e["surrogate"] for e in found) and len(found) == 6
+
+
+def test_national_numbers_and_accounts():
+    made = surrogates.Surrogates(b"key")
+    # Made up for the test; the account numbers are the usual examples of their format.
+    numbers = {
+        "(030) 1234 5678": "phone", "030 1234 5678": "phone", "0171/1234567": "phone", "555-123-4567": "phone", "(555) 123-4567": "phone",
+        "078-05-1120": "social", "DE89 3704 0044 0532 0130 00": "iban", "GB82WEST12345698765432": "iban",
+    }
+    for number, kind in numbers.items():
+        text, found = made.replace(f"call {number} now")
+        assert [e["kind"] for e in found] == [kind], number
+        new = text[5:-4]
+        assert new != number and re.sub("[0-9]", "0", re.sub("[A-Z]", "A", new)) == re.sub("[0-9]", "0", re.sub("[A-Z]", "A", number))
+        assert kind != "iban" or surrogates._iban_rest(new) == 1 and new[:2] == number[:2]
+    for plain in ("in 2024-05-06 we", "room 030 has 12", "DE12 3456 7890 1234", "1.0123 4567", "pages 100-200"):
+        assert made.replace(plain) == (plain, [])
+
+
 def test_every_detected_name_changes():
     # Made-up names.
     names = ["Anna", "Иван", "Γιώργος", "محمد", "李明", "王", "Łukasz", "Éa", "राम", "Li", "B", "Ö"]

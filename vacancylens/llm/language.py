@@ -28,6 +28,10 @@ def letter_vectors(code_points: np.ndarray) -> np.ndarray:
     return np.stack([np.random.default_rng(int(c)).choice(np.array([-1, 1], np.float32), DIMENSIONS) for c in code_points])
 
 
+# Texts bundled at a time.
+TOGETHER = 1000
+
+
 class Bundler:
     """Vectors of texts; letter vectors are kept once drawn."""
 
@@ -47,6 +51,8 @@ class Bundler:
 
     def bundle(self, texts: list[str]) -> np.ndarray:
         """One row per text: the sum over its letters of the letter bound with both neighbours."""
+        if len(texts) > TOGETHER:  # bounds the table of texts by letter groups
+            return np.concatenate([self.bundle(texts[i : i + TOGETHER]) for i in range(0, len(texts), TOGETHER)])
         letters = self._letters(" " + "  ".join(texts) + " ")
         alphabet, symbols = np.unique(letters, return_inverse=True)
         owner = np.repeat(np.arange(len(texts)), [len(t) + 2 for t in texts])[1:-1]
@@ -70,14 +76,17 @@ class Bundler:
         return sums
 
 
-def train_languages(known: DataFrame, per_language: int = 2000, text_col: str = "text", lang_col: str = "lang") -> pd.DataFrame:
-    """Prototypes ``(lang, vector)`` from about ``per_language`` texts of each language, drawn by hash.
+def train_languages(
+    known: DataFrame, per_language: int = 2000, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+) -> pd.DataFrame:
+    """Prototypes ``(lang, vector)`` from about ``per_language`` texts of each language, drawn by a hash of id and text.
 
     Rows with a null text or language are left out.  The draw bounds the work of training only.
     """
-    rows = known.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
+    drawn_by = F.xxhash64(id_col, text_col).alias("hash")
+    rows = known.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), drawn_by).dropna()
     counts = rows.groupBy("lang").count().withColumn("share", F.lit(float(per_language)) / F.col("count"))
-    drawn = rows.join(F.broadcast(counts), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    drawn = rows.join(F.broadcast(counts), "lang").where(F.pmod("hash", F.lit(1_000_000)) < F.col("share") * 1_000_000)
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bundler, totals = Bundler(), {}

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacancylens.llm.components import connected_components, forest
@@ -156,13 +156,17 @@ def near_duplicate_groups(
 
 
 def keep_one_of_each(docs: DataFrame, words: int, radius: int) -> DataFrame:
-    """``docs`` with one row of each group of near duplicates: the one with the lowest ``doc_id``.
+    """``docs`` with one row of each group of near duplicates: one with the lowest ``doc_id`` of the group.
 
-    Of rows that repeat an id one stays.  Rows with a null id are all kept, as no order holds among
-    them.  All columns are kept.
+    A row is judged by its text, so different documents that share an id stay, and of rows that repeat
+    both one stays.  Rows with a null id are all kept, as no order holds among them.  All columns are kept.
     """
-    groups = near_duplicate_groups(docs, words, radius)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    order = Window.partitionBy("doc_id").orderBy("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").withColumn("_row", F.row_number().over(order)).where("_row = 1")
-    return kept.select(*docs.columns).union(docs.where("doc_id is null"))
+    digest = F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest")
+    groups = near_duplicate_groups(docs.select(digest, "text"), words, radius, id_col="digest")
+    group_of = groups.groupBy(F.col("doc_id").alias("digest")).agg(F.min("component_id").alias("component"))
+    lowest = docs.where("doc_id is not null").select("doc_id", digest).groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    first = lowest.join(group_of, "digest").groupBy("component").agg(F.min(F.struct("doc_id", "digest")).alias("first"))
+    # The rows are kept whole in one column, whatever their own columns are called.
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), "doc_id", digest)
+    kept = rows.join(first.select("first.*"), ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id", "digest"])
+    return kept.unionByName(rows.where("doc_id is null")).select("row.*")

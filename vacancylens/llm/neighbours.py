@@ -233,11 +233,14 @@ def embedding_duplicates(
 
     ``n_links`` counts the other rows linked directly, ``component_id`` is the lowest id reached by
     links and ``kept`` marks the row that has it.  Rows with a null label or id, and vectors that are
-    null, zero or hold null or non-finite numbers, link with nothing.  Vectors must be of one length.
+    null, zero or hold null or non-finite numbers, link with nothing.  Vectors of different lengths are an error.
     Other columns are not read.
     """
     spark = rows.sparkSession
     usable = materialize(usable_vectors(rows, id_col, vector_col, label_col), new_work_dir(spark, "vectors"))
+    sizes = usable.agg(F.min(F.length("packed")), F.max(F.length("packed"))).first()
+    if sizes[0] != sizes[1]:
+        raise ValueError(f"vectors have {sizes[0] // 8} to {sizes[1] // 8} numbers")
     vectors = usable.groupBy("label", "packed").agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     vectors = materialize(vectors.withColumn("family", F.col("node")), new_work_dir(spark, "distinct"))
     count, ids = vectors.count(), rows.select(F.col(id_col).cast("long").alias("vec_id"))

@@ -6,6 +6,7 @@ Each function takes a session and the folder that holds ``<table>.parquet``.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from vacancylens.llm import bpe, fingerprints, importance, infill, language, licenses, near_duplicates, neighbours
 from vacancylens.llm import packing, passages, secret_scan, surrogates, toxicity
 
+SURROGATE_KEY = "vacancylens.surrogateKey"
 RANKS = "byte_bpe_50k.tiktoken"
 
 
@@ -25,6 +27,11 @@ def tokenizer_file(name: str = RANKS) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out() -> Column:
+    """Whether a document took no part in training; one without an id never does."""
+    return (~F.coalesce(toxicity.training_rows(), F.lit(False))).alias("held_out")
+
+
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash of each document and of an edited version, to see how much an edit moves it."""
     blocks = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -69,10 +76,13 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents with personal data replaced by surrogates.
 
-    The key comes from the setting ``vacancylens.surrogateKey``; without it surrogates are the same in
-    every installation and can be traced back by whoever knows the method.
+    The key comes from the setting ``vacancylens.surrogateKey``.  A session without one draws a key at
+    random and keeps it, so its surrogates agree with each other but with those of no other session.
     """
-    key = spark.conf.get("vacancylens.surrogateKey", "unset")
+    key = spark.conf.get(SURROGATE_KEY, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(SURROGATE_KEY, key)
     return surrogates.pseudonymize(_read(spark, tables_dir, "documents"), key.encode())
 
 
@@ -82,7 +92,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train_toxicity(docs, _read(spark, tables_dir, "labels"))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id",
-        (~toxicity.training_rows()).alias("held_out"),
+        held_out(),
         "score",
         (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"),
     )
@@ -93,7 +103,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _read(spark, tables_dir, "documents")
     prototypes = language.train_languages(docs.where(toxicity.training_rows()))
     found = language.identify_languages(docs, prototypes)
-    return found.select("doc_id", (~toxicity.training_rows()).alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", held_out(), "lang_pred", "score")
 
 
 def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

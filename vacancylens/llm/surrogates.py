@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
@@ -36,7 +37,12 @@ LETTER = rf"[^\W\d_][{MARKS}]*"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 ENTITY = re.compile(
     rf"(?P<email>(?<![\w.+-])[\w.+-]{{1,64}}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
-    rf"|(?P<phone>\+\d{{1,3}}[ -]?\(?\d{{2,4}}\)?[ -]?\d{{3}}[ -]?\d{{2}}[ -]?\d{{2}}(?!\d))"
+    rf"|(?P<iban>\b[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?\b)"
+    rf"|(?P<social>(?<![\d-])\d{{3}}-\d{{2}}-\d{{4}}(?![\d-]))"
+    rf"|(?P<phone>\+\d{{1,3}}[ -]?\(?\d{{2,4}}\)?[ -]?\d{{3}}[ -]?\d{{2}}[ -]?\d{{2}}(?!\d)"
+    # Without a country code: an area code in brackets or after a zero, or three groups with dashes.
+    rf"|(?<![\d(])\(\d{{2,5}}\) ?\d{{3,4}}[ -]?\d{{2,4}}(?:[ -]?\d{{2}})?(?!\d)|(?<![\d.,-])0\d{{2,4}}[ /-]\d{{3,4}}[ -]?\d{{3,4}}(?![\d.,-]*\d)"
+    rf"|(?<![\d-])\d{{3}}-\d{{3}}-\d{{4}}(?![\d-]))"
     rf"|(?P<ip>(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d))"
     rf"|(?P<card>(?<!\d)\d{{4}}(?:[ -]?\d{{4}}){{3}}(?!\d))"
     rf"|(?P<name>(?<=\b)(?:{TITLES})\.? (?:(?:{LETTER})+ )?(?:{LETTER})+)"
@@ -126,12 +132,22 @@ class Surrogates:
         return f"{self.same_format(front, 'email')}.{top}"
 
     def phone(self, text: str) -> str:
-        country = re.match(r"\+\d+?(?=[ (-]|\d{10}$)|\+\d", text)[0]
+        country = re.match(r"\+\d+?(?=[ (-]|\d{10}$)|\+\d|\(?0?", text)[0]
         return country + self.same_format(text[len(country) :], "phone")
 
     def ip(self, text: str) -> str:
         return ".".join(map(str, self.permute([int(x) for x in text.split(".")], [256] * 4, "ip")))
 
+    def social(self, text: str) -> str:
+        return self.same_format(text, "social")
+
+    def iban(self, text: str) -> str:
+        """The country stays; the account is permuted, and right check digits stay right."""
+        account = self.same_format(text[4:], "iban")
+        if _iban_rest(text) != 1:
+            return text[:2] + self.same_format(text[2:], "iban")
+        return f"{text[:2]}{98 - _iban_rest(f'{text[:2]}00{account}'):02d}{account}"
+
     def card(self, text: str) -> str:
         """Numbers with a right check digit get such numbers, others get others."""
         valid, moved = _check_sum(text) == 0, self.same_format(text, "card")
@@ -155,20 +171,43 @@ class Surrogates:
             return moved
         return new.upper() if name.isupper() and len(name) > 1 else new.capitalize() if name[0].isupper() else new
 
+    def entities(self, text: str) -> list[tuple[int, int, str]]:
+        """``(start, end, kind)`` of all personal data in order, with every further mention of a detected name."""
+        found = [(m.start(), m.end(), m.lastgroup) for m in ENTITY.finditer(text) if m.lastgroup != "iban" or _iban_rest(m[0]) == 1]
+        parts = {part for a, b, kind in found if kind == "name" for part in text[a:b].split(" ")[1:] if len(part) > 1}
+        if parts:
+            written = sorted(parts | {part.upper() for part in parts}, key=lambda part: (-len(part), part))
+            ends = [-1, *(b for _, b, _ in found)]
+            starts = [*(a for a, _, _ in found), len(text)]
+            known = len(found)
+            for m in re.finditer(rf"(?<!\w)(?:{'|'.join(map(re.escape, written))})(?![\w{MARKS}])", text):
+                at = bisect_right(starts, m.start(), hi=known)
+                if m.start() >= ends[at] and m.end() <= starts[at]:
+                    found.append((m.start(), m.end(), "mention"))
+        return sorted(found)
+
+    def mention(self, text: str) -> str:
+        return self._name(text)
+
     def replace(self, text: str) -> tuple[str, list[dict]]:
         """The text with surrogates, and the kind and place (code points, in the new text) of each."""
         out, found, end, length = [], [], 0, 0
-        for match in ENTITY.finditer(text):
-            kind = match.lastgroup
-            new = getattr(self, kind)(match[0])
-            out += [text[end : match.start()], new]
-            length += match.start() - end
-            found.append({"kind": kind, "start": length, "length": len(new), "surrogate": new})
+        for a, b, kind in self.entities(text):
+            new = getattr(self, kind)(text[a:b])
+            out += [text[end:a], new]
+            length += a - end
+            found.append({"kind": "name" if kind == "mention" else kind, "start": length, "length": len(new), "surrogate": new})
             length += len(new)
-            end = match.end()
+            end = b
         return "".join(out) + text[end:], found
 
 
+def _iban_rest(text: str) -> int:
+    """The account number modulo 97, which is 1 if its check digits are right."""
+    compact = text.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97
+
+
 def _check_sum(digits: str) -> int:
     """The Luhn sum modulo 10."""
     numbers = [int(c) for c in reversed(digits) if c.isdigit()]
@@ -178,10 +217,13 @@ def _check_sum(digits: str) -> int:
 def pseudonymize(docs: DataFrame, key: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(doc_id, text, n_entities, entities)`` per row, personal data replaced.
 
-    Finds e-mail addresses, phone and card numbers, IPv4 addresses and names that follow a title.
+    Finds e-mail addresses, phone, card, account and social security numbers, IPv4 addresses, names that
+    follow a title, and every further mention of a part of such a name, as written or in capitals.
     ``entities`` lists kind, start, length and surrogate of each; originals are not returned.  A null
     text stays null with no entities; repeated rows and null ids are kept; other columns are not read.
     """
+    if not key:
+        raise ValueError("surrogates need a secret key")
     entity = "array<struct<kind:string,start:int,length:int,surrogate:string>>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -190,3 +190,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     schema = docs.drop("score").withColumn("score", F.lit(0.0)).schema
     return docs.mapInArrow(scored, schema)
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, rejected: float) -> DataFrame:
+    """``docs`` without the rows whose text scores ``rejected`` or more; all columns are kept, whatever their names."""
+    numbered = docs.toDF(*("text" if c == "text" else f"column_{i}" for i, c in enumerate(docs.columns)))
+    kept = score_toxicity(numbered, model).where(F.col("score") < rejected)
+    return kept.select(*numbered.columns).toDF(*docs.columns)
