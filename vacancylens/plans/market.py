@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vacancylens.functions.convert import json_integer_or_text, variant_at, variant_kind
+from vacancylens.functions.prefix import running_total
+from vacancylens.operators.grid import HEATMAP_BOX
 from vacancylens.operators.histogram import equal_width_histogram
 from vacancylens.operators.ranking import scalar
-from vacancylens.sources.tables import read_vacancy, read_vacancy_items
+from vacancylens.plans.analysis import metro_station_markers
+from vacancylens.session import spread
+from vacancylens.sources import replies
+from vacancylens.sources.tables import read_api_pages, read_vacancy, read_vacancy_items
 
 CURRENCY_BUCKETS = 75
+# Seconds by which the collector's local time is ahead of UTC.
+LOCAL_OFFSET = 3 * 3600
+EARTH_RADIUS_KM = 6371.0
+# Vacancies whose distances to all stations are held at a time.
+POINTS_TOGETHER = 2000
 # The currency in which salaries of different roles are compared.
 HOME_CURRENCY = "RUR"
 
@@ -75,6 +88,93 @@ def repeated_postings(vacancy: DataFrame) -> DataFrame:
     return per_job.where(F.col("postings") >= 2)
 
 
+# ---------------------------------------------------------------------------
+# Vacancies on offer
+
+
+def local_date(moment: Column) -> Column:
+    """The day of an instant at the collector's offset, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor((F.unix_seconds(moment) + LOCAL_OFFSET) / 86400).cast("int"))
+
+
+def open_vacancy_stock(pages: DataFrame, items: DataFrame) -> DataFrame:
+    """Per calendar day: the vacancies on offer, and those first and last seen on it.
+
+    A vacancy is on offer from the first to the last day on which a recorded reply or a saved item shows
+    it, also on days between on which no search returned it.
+    """
+    value = variant_at(F.col("item"), "$.id")
+    shown = replies.explode_items(spread(pages), ("fetched_at",)).select(
+        json_integer_or_text(value, variant_kind(value)).alias("id"), "fetched_at"
+    )
+    sightings = shown.unionByName(items.select(F.col("id").cast("string"), "fetched_at")).where("id is not null")
+    spans = sightings.select("id", local_date(F.col("fetched_at")).alias("day")).groupBy("id").agg(
+        F.min("day").alias("first"), F.max("day").alias("last")
+    )
+    ends = F.array(
+        F.struct(F.col("first").alias("day"), F.lit(1).alias("appeared"), F.lit(0).alias("vanished")),
+        F.struct(F.col("last").alias("day"), F.lit(0).alias("appeared"), F.lit(1).alias("vanished")),
+    )
+    changes = spans.select(F.inline(ends)).groupBy("day").agg(F.sum("appeared").alias("appeared"), F.sum("vanished").alias("vanished"))
+    # From here on there is one row per calendar day.
+    days = changes.agg(F.min("day").alias("a"), F.max("day").alias("b")).where("a is not null")
+    every = days.select(F.explode(F.sequence("a", "b")).alias("day")).join(changes, "day", "left").na.fill(0)
+    keyed = every.select("*", F.unix_date("day").alias("_day"), (F.col("appeared") - F.col("vanished")).alias("_more"))
+    return running_total(keyed, "_day", "_more", "_left").select(
+        "day", (F.col("_left") + F.col("vanished")).alias("open"), "appeared", "vanished"
+    )
+
+
+# ---------------------------------------------------------------------------
+# Nearest stations
+
+
+def great_circle_km(lat: np.ndarray, lng: np.ndarray, to_lat: np.ndarray, to_lng: np.ndarray) -> np.ndarray:
+    """Distances on a sphere between every point and every goal: one row per point."""
+    lat, lng, to_lat, to_lng = (np.radians(v) for v in (lat[:, None], lng[:, None], to_lat, to_lng))
+    half = np.sin((to_lat - lat) / 2) ** 2 + np.cos(lat) * np.cos(to_lat) * np.sin((to_lng - lng) / 2) ** 2
+    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(half, 1.0)))
+
+
+def station_catchment(vacancy: DataFrame) -> DataFrame:
+    """Per city metro station: the vacancies on the map that lie nearest to it, and their mean distance.
+
+    ``unnamed`` counts those that name no station themselves.  Of equally near stations the first by name
+    gets the vacancy.  The stations, one row each, pass through the driver to every task.
+    """
+    markers = metro_station_markers(vacancy).select("station", "lat", "lng")
+    stations = sorted(markers.collect())
+    if not stations:
+        return markers.select(
+            "station", F.lit(0).cast("long").alias("vacancies"), F.lit(0).cast("long").alias("unnamed"), F.lit(None).cast("double").alias("mean_km")
+        )
+    names = [r.station for r in stations]
+    lats, lngs = (np.array([r[c] for r in stations]) for c in ("lat", "lng"))
+
+    @F.pandas_udf("station int, km double")
+    def nearest(lat: pd.Series, lng: pd.Series) -> pd.DataFrame:
+        best, km = [np.empty(0, int)], [np.empty(0)]
+        for start in range(0, len(lat), POINTS_TOGETHER):
+            part = slice(start, start + POINTS_TOGETHER)
+            distances = great_circle_km(lat.to_numpy()[part], lng.to_numpy()[part], lats, lngs)
+            best.append(distances.argmin(1))
+            km.append(distances.min(1))
+        return pd.DataFrame({"station": np.concatenate(best), "km": np.concatenate(km)})
+
+    on_map = vacancy.where(HEATMAP_BOX.contains(F.col("address_lat"), F.col("address_lng")))
+    assigned = on_map.select(nearest("address_lat", "address_lng").alias("n"), F.col("address_metro_station_name").isNull().alias("unnamed"))
+    counted = assigned.groupBy("n.station").agg(
+        F.count(F.lit(1)).alias("vacancies"), F.count_if("unnamed").alias("unnamed"), F.avg("n.km").alias("mean_km")
+    )
+    listed = vacancy.sparkSession.createDataFrame(list(enumerate(names)), "index int, name string")
+    return listed.join(counted, listed["index"] == counted["station"], "left").select(
+        F.col("name").alias("station"),
+        F.coalesce("vacancies", F.lit(0)).cast("long").alias("vacancies"),
+        F.coalesce("unnamed", F.lit(0)).cast("long").alias("unnamed"),
+        "mean_km",
+    )
+
+
 def salary_by_currency_histogram_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Salary histograms of the store, one per currency."""
     return salary_by_currency_histogram(read_vacancy(spark, tables_dir))
@@ -93,3 +193,13 @@ def role_demand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_postings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jobs that the store holds under several ids."""
     return repeated_postings(read_vacancy(spark, tables_dir))
+
+
+def open_vacancy_stock_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vacancies on offer per day, from the recorded replies and the saved items."""
+    return open_vacancy_stock(read_api_pages(spark, tables_dir), read_vacancy_items(spark, tables_dir))
+
+
+def station_catchment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored vacancies of the map by their nearest metro station."""
+    return station_catchment(read_vacancy(spark, tables_dir))

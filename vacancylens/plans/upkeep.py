@@ -153,6 +153,43 @@ def leading_day(value: Column) -> Column:
 # ---------------------------------------------------------------------------
 # Latest versions
 
+VERSION_ORDER = ("fetched_at", "request_id", "position")
+
+
+def latest_versions(pages: DataFrame) -> DataFrame:
+    """The last version of each recorded vacancy by (fetched_at, request_id, position), with those columns."""
+    versions = replies.parse_page_items(spread(pages), ("fetched_at", "request_id"))
+    last = versions.groupBy("id").agg(
+        F.max(F.struct(*VERSION_ORDER, F.struct(*[c for c in VACANCY_COLUMNS if c != "id"]).alias("row"))).alias("v")
+    )
+    return last.select("id", *[f"v.{c}" for c in VERSION_ORDER], "v.row.*")
+
+
+def stale_columns(pages: DataFrame, store: DataFrame, work_dir: str) -> DataFrame:
+    """Per column but the id: how many stored vacancies hold another value than their latest recorded version.
+
+    ``compared`` vacancies are stored and recorded; ``changed`` are those of which no stored row has the
+    latest value, and ``emptied`` those of them whose latest value is null.
+    """
+    columns = [c for c in VACANCY_COLUMNS if c != "id"]
+    latest = materialize(latest_versions(pages).select(*VACANCY_COLUMNS), os.path.join(work_dir, "latest"))
+    stored = store.select("id", F.struct(*columns).alias("stored"))
+    # Repeated rows of an id are combined before the shuffle: one flag per column is kept.
+    held = latest.join(stored, "id").groupBy("id").agg(
+        *[F.max(F.col(f"stored.{c}").eqNullSafe(F.col(c))).alias(f"{c}_held") for c in columns],
+        *[F.max(F.col(c).isNull()).alias(f"{c}_null") for c in columns],
+    )
+    counts = held.agg(
+        F.count(F.lit(1)).alias("compared"),
+        *[F.count_if(~F.col(f"{c}_held")).alias(f"{c}_changed") for c in columns],
+        *[F.count_if(~F.col(f"{c}_held") & F.col(f"{c}_null")).alias(f"{c}_emptied") for c in columns],
+    )
+    rows = [
+        F.struct(F.lit(c).alias("column"), F.col("compared"), F.col(f"{c}_changed").alias("changed"), F.col(f"{c}_emptied").alias("emptied"))
+        for c in columns
+    ]
+    return counts.select(F.inline(F.array(*rows)))
+
 
 def refresh_stored_vacancies(pages: DataFrame, store: DataFrame, location: str, work_dir: str) -> DataFrame:
     """Write the store to ``location`` with each recorded vacancy in its latest version.
@@ -160,12 +197,7 @@ def refresh_stored_vacancies(pages: DataFrame, store: DataFrame, location: str,
     The latest version is the last by (fetched_at, request_id, position); it replaces all stored rows of
     its id.  Other rows stay as they are.  Returns the latest versions with the action taken.
     """
-    order = ("fetched_at", "request_id", "position")
-    versions = replies.parse_page_items(spread(pages), ("fetched_at", "request_id"))
-    last = versions.groupBy("id").agg(
-        F.max(F.struct(*order, F.struct(*[c for c in VACANCY_COLUMNS if c != "id"]).alias("row"))).alias("v")
-    )
-    latest = materialize(last.select("id", *[f"v.{c}" for c in order], "v.row.*"), os.path.join(work_dir, "latest"))
+    latest = materialize(latest_versions(pages), os.path.join(work_dir, "latest"))
     untouched = store.join(latest.select("id"), "id", "left_anti")
     untouched.select(*VACANCY_COLUMNS).unionByName(latest.select(*VACANCY_COLUMNS)).write.parquet(location)
 
@@ -230,3 +262,9 @@ def refresh_stored_vacancies_job(spark: SparkSession, tables_dir: str) -> DataFr
     work = new_work_dir(spark, "refresh")
     pages, store = read_api_pages(spark, tables_dir), read_vacancy(spark, tables_dir)
     return refresh_stored_vacancies(pages, store, os.path.join(work, "store"), work)
+
+
+def stale_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the stored table has fallen behind the recorded replies, column by column."""
+    work = new_work_dir(spark, "stale-columns")
+    return stale_columns(read_api_pages(spark, tables_dir), read_vacancy(spark, tables_dir), work)
