@@ -128,7 +128,6 @@ def append_new(
     so a batch that is repeated after a stop finds its record.
     """
     firsts = rows.groupBy("id").agg(F.min(F.struct(*order)).alias("first")).select("id", "first.*")
-    firsts = materialize(firsts, os.path.join(work_dir, "firsts"))
     counts = Observation()
     looked_up = store.id_index.flag(firsts).observe(
         counts, F.count_if("held").alias("duplicate_ids"), F.count_if(~F.col("held")).alias("written")

@@ -111,7 +111,7 @@ class PagesIngest:
             self.spark, df, self.store, run_dir, name, self.log, self.metrics, stored_before=self.stored
         )
         self.stored = result.metrics["stored"]
-        for staged in ("parsed", "firsts", "new"):
+        for staged in ("parsed", "new"):
             discard(self.spark, os.path.join(run_dir, staged))
 
 
@@ -130,7 +130,7 @@ class ItemsIngest:
             return
         run_dir = os.path.join(self.work_dir, "runs", name, uuid.uuid4().hex)
         ingest_items(self.spark, df, self.store, run_dir, batch=name, log=self.log)
-        for staged in ("conformed", "firsts", "new"):
+        for staged in ("conformed", "new"):
             discard(self.spark, os.path.join(run_dir, staged))
 
 
@@ -215,10 +215,17 @@ class FirstSeen:
         return self.stations.read().groupBy("metro_station").agg(F.sum("amount").cast("bigint").alias("amount"))
 
 
-def first_seen_stream(spark: SparkSession, pages_path: str, work_dir: str, max_files: int | None = None) -> FirstSeen:
-    """Run the first-seen stream over the replies at ``pages_path`` until caught up."""
+def first_seen_stream(
+    spark: SparkSession, pages_path: str, work_dir: str, max_files: int | None = None, parsers: int | None = None
+) -> FirstSeen:
+    """Run the first-seen stream over the replies at ``pages_path`` until caught up.
+
+    ``parsers`` deals the replies of a micro-batch to that many tasks, for files too few to keep the cluster busy.
+    """
     handler = FirstSeen(spark, work_dir)
     pages = read_stream(spark, pages_path, API_PAGES_SCHEMA, max_files)
+    if parsers:
+        pages = pages.repartition(parsers)
     items = replies.parse_page_items(pages, ("request_id",))
     provider = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(provider)
@@ -248,16 +255,21 @@ def ingest_items_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_items_stream(spark, table_path(tables_dir, "vacancy_items"), store, work)
 
 
+def _first_seen(spark: SparkSession, tables_dir: str) -> FirstSeen:
+    cores = spark.sparkContext.defaultParallelism
+    return first_seen_stream(spark, table_path(tables_dir, "api_pages"), new_work_dir(spark, "first-seen"), parsers=cores)
+
+
 def stream_dedup_ids_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First occurrence of every vacancy id over the reply stream."""
-    return first_seen_stream(spark, table_path(tables_dir, "api_pages"), new_work_dir(spark, "first-seen")).first_occurrences()
+    return _first_seen(spark, tables_dir).first_occurrences()
 
 
 def stream_daily_schedule_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running counts of newly seen vacancies per publication day and schedule over the reply stream."""
-    return first_seen_stream(spark, table_path(tables_dir, "api_pages"), new_work_dir(spark, "first-seen")).day_schedule_counts()
+    return _first_seen(spark, tables_dir).day_schedule_counts()
 
 
 def stream_station_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running counts of newly seen city vacancies per metro station over the reply stream."""
-    return first_seen_stream(spark, table_path(tables_dir, "api_pages"), new_work_dir(spark, "first-seen")).station_counts()
+    return _first_seen(spark, tables_dir).station_counts()
