@@ -17,7 +17,7 @@ SPACES = r" \t\n\r\x0b\x0c\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3
 # A space with white space on both sides: cutting there would split a run.
 INSIDE_RUN = re.compile(f"[{SPACES}] [{SPACES}]")
 # Words that one worker process remembers, the longest of them, and characters split at a time.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 LONGEST = 128
 CHARACTERS = 2_000_000
 

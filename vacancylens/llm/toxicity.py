@@ -31,7 +31,7 @@ LEVEL = 12
 STRONG = 8
 # The least score of a document that counts as toxic.
 TOXIC = 0.3
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 
 def words_of(text: str) -> list[str]:
