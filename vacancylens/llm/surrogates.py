@@ -33,19 +33,28 @@ FIRST_NAMES = (
 TITLES = "Mr|Mrs|Ms|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа"
 # Accents and vowel signs that are characters of their own; they stay where they are.
 MARKS = "".join(c for c in map(chr, range(0x300, 0x10000)) if unicodedata.category(c).startswith("M"))
+MARK_SET = frozenset(MARKS)
 LETTER = rf"[^\W\d_][{MARKS}]*"
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+IBAN = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"
+SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
+PHONE = "|".join(
+    (
+        r"\+\d{1,3}[ -]?\(?\d{2,4}\)?[ -]?\d{3}[ -]?\d{2}[ -]?\d{2}(?!\d)",
+        # Without a country code: an area code in brackets or after a zero, or three groups with dashes.
+        r"(?<![\d(])\(\d{2,5}\) ?\d{3,4}[ -]?\d{2,4}(?:[ -]?\d{2})?(?!\d)",
+        r"(?<![\d.,-])0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4}(?![\d.,-]*\d)",
+        r"(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-])",
+    )
+)
+IP = rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)"
+CARD = r"(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d)"
+# What comes first tells most places apart: a run of address characters, a digit or bracket, a capital.
 ENTITY = re.compile(
-    rf"(?P<email>(?<![\w.+-])[\w.+-]{{1,64}}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
-    rf"|(?P<iban>\b[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?\b)"
-    rf"|(?P<social>(?<![\d-])\d{{3}}-\d{{2}}-\d{{4}}(?![\d-]))"
-    rf"|(?P<phone>\+\d{{1,3}}[ -]?\(?\d{{2,4}}\)?[ -]?\d{{3}}[ -]?\d{{2}}[ -]?\d{{2}}(?!\d)"
-    # Without a country code: an area code in brackets or after a zero, or three groups with dashes.
-    rf"|(?<![\d(])\(\d{{2,5}}\) ?\d{{3,4}}[ -]?\d{{2,4}}(?:[ -]?\d{{2}})?(?!\d)|(?<![\d.,-])0\d{{2,4}}[ /-]\d{{3,4}}[ -]?\d{{3,4}}(?![\d.,-]*\d)"
-    rf"|(?<![\d-])\d{{3}}-\d{{3}}-\d{{4}}(?![\d-]))"
-    rf"|(?P<ip>(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d))"
-    rf"|(?P<card>(?<!\d)\d{{4}}(?:[ -]?\d{{4}}){{3}}(?!\d))"
-    rf"|(?P<name>(?<=\b)(?:{TITLES})\.? (?:(?:{LETTER})+ )?(?:{LETTER})+)"
+    rf"(?<![\w.+-])(?P<email>[\w.+-]{{1,64}}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
+    rf"|(?=[\d+(])(?:(?P<social>{SOCIAL})|(?P<phone>{PHONE})|(?P<ip>{IP})|(?P<card>{CARD}))"
+    rf"|\b(?=[{''.join(sorted({title[0] for title in TITLES.split('|')}))}])(?P<name>(?:{TITLES})\.? (?:(?:{LETTER})+ )?(?:{LETTER})+)"
+    rf"|\b(?=[A-Z]{{2}}\d)(?P<iban>{IBAN})"
 )
 CLASS_OF = {c: group for group in LETTERS for c in group}
 
@@ -180,9 +189,9 @@ class Surrogates:
             ends = [-1, *(b for _, b, _ in found)]
             starts = [*(a for a, _, _ in found), len(text)]
             known = len(found)
-            for m in re.finditer(rf"(?<!\w)(?:{'|'.join(map(re.escape, written))})(?![\w{MARKS}])", text):
+            for m in re.finditer(rf"(?<!\w)(?:{'|'.join(map(re.escape, written))})(?!\w)", text):
                 at = bisect_right(starts, m.start(), hi=known)
-                if m.start() >= ends[at] and m.end() <= starts[at]:
+                if m.start() >= ends[at] and m.end() <= starts[at] and text[m.end() : m.end() + 1] not in MARK_SET:
                     found.append((m.start(), m.end(), "mention"))
         return sorted(found)
 
