@@ -24,7 +24,8 @@ if TYPE_CHECKING:
 
 # Bitmaps in one span: 1,024 bitmaps cover 33 million ids.
 SPAN = 1024
-BASE = "base"
+# The name under which the read-only rows of a table are indexed.
+BASE = "__base__"
 
 
 class IdIndex:
@@ -32,6 +33,7 @@ class IdIndex:
 
     def __init__(self, table: BatchTable, location: str, span: int = SPAN):
         self.table, self.location, self.span = table, location, span
+        self.known: set[str] = set()
 
     def _keys(self, ids: DataFrame) -> DataFrame:
         bucket = F.bitmap_bucket_number("id")
@@ -45,13 +47,16 @@ class IdIndex:
     def catch_up(self) -> None:
         """Add the batches of the table that are complete and not indexed yet."""
         spark = self.table.spark
-        known = {name for name in child_folders(spark, self.location) if self._complete(self.location, name)}
-        if self.table.base is not None and f"batch={BASE}" not in known:
+        indexed = child_folders(spark, self.location) - self.known
+        self.known |= {name for name in indexed if self._complete(self.location, name)}
+        if self.table.base is not None and f"batch={BASE}" not in self.known:
             self._add(self.table.base, BASE)
-        for name in sorted(child_folders(spark, self.table.location) - known):
+            self.known.add(f"batch={BASE}")
+        for name in sorted(child_folders(spark, self.table.location) - self.known):
             if self._complete(self.table.location, name):
                 batch = name.removeprefix("batch=")
                 self._add(self.table.read_batch(batch), batch)
+                self.known.add(name)
 
     def _complete(self, location: str, name: str) -> bool:
         return path_exists(self.table.spark, os.path.join(location, name, "_SUCCESS"))
