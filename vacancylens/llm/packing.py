@@ -9,7 +9,6 @@ with the input, and at most the last few sequences of a pool stay partly empty.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -100,11 +99,6 @@ class WordTokenizer:
         return out
 
 
-@lru_cache(maxsize=2)
-def _loaded(ranks: bytes) -> WordTokenizer:
-    return WordTokenizer(ranks)
-
-
 def _packed(pool: list[tuple[int | None, bytes]], capacity: int, first_sequence: int) -> tuple[pa.RecordBatch, int]:
     pieces = []  # (pool index, piece, start, length)
     for i, (_, ids) in enumerate(pool):
@@ -149,7 +143,8 @@ def pack_documents(
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = _loaded(ranks.value).cache
+        # Made anew for each task, so that a worker gives its memory back to the steps that follow.
+        cache = WordTokenizer(ranks.value).cache
         sequence = TaskContext.get().partitionId() << 40
         pool, size = [], 0
         for batch in batches:
