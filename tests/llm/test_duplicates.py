@@ -156,6 +156,23 @@ def test_edited_passages_whose_pieces_stand_in_earlier_documents(spark):
     assert found <= pairs and len(found) >= 0.9 * len(pairs), len(found)
 
 
+def test_edited_passages_whose_pieces_stand_in_many_earlier_documents(spark):
+    rng = random.Random(12)
+
+    def words(n: int) -> list[str]:
+        return [f"w{rng.randrange(5000)}" for _ in range(n)]
+
+    early, late = [], []
+    for _ in range(20):
+        shared = words(60)
+        edited = [*shared[:30], "changed", *shared[31:]]
+        early += [words(20) + shared[i : i + 12] + words(20) for _ in range(12) for i in range(0, 56, 8)]
+        late += [words(30) + shared + words(30), words(40) + edited + words(9)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(early + late)], "doc_id long, text string")
+    found = {(r.doc_id, r.source_id) for r in passages.shared_passages(docs).collect()}
+    assert found == {(i + 1, i) for i in range(len(early), len(early) + len(late), 2)}
+
+
 def test_a_word_that_repeats_gives_no_passage_for_every_shift(spark):
     texts = ["start " + "again " * 3000, "other " + "again " * 2500 + "end"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
