@@ -6,7 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from vacancylens.schema import API_PAGES_SCHEMA
+from vacancylens.schema import API_PAGES_SCHEMA, STRING, VACANCY_FIELDS
 from vacancylens.sources import replies
 from vacancylens.sources.tables import read_api_pages
 
@@ -124,6 +124,17 @@ def test_string_rule_and_raw_text(spark):
     assert [(v.column, v.raw) for v in conv.violations] == [("employer_id", "x7")]
 
 
+def test_all_texts_of_an_item_are_read_in_one_pass(spark):
+    items = replies.explode_items(pages_df(spark, [(200, body(SAMPLE, dict(SAMPLE, employer="x", name={"a": 1})))]))
+    texts = tuple(f.name for f in VACANCY_FIELDS if f.type == STRING)
+    converted = replies.convert_items(items, ("position",), columns=texts)
+    plan = converted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_variant_get(item") == 1
+    first, second = converted.orderBy("position").collect()
+    assert (first.employer_name, first.has_id, first.violations) == ("employer_7", True, [])
+    assert (second.employer_name, second.name, second.violations) == (None, '{"a":1}', [])
+
+
 def test_item_reasons_and_ids(spark):
     items = [
         SAMPLE,
