@@ -173,6 +173,24 @@ def test_edited_passages_whose_pieces_stand_in_many_earlier_documents(spark):
     assert found == {(i + 1, i) for i in range(len(early), len(early) + len(late), 2)}
 
 
+def test_edited_passages_from_where_two_copies_meet(spark):
+    rng = random.Random(14)
+
+    def words(n: int) -> list[str]:
+        return [f"w{rng.randrange(5000)}" for _ in range(n)]
+
+    texts, expected = [], set()
+    for _ in range(10):
+        first, second = words(60), words(60)
+        edited = first[30:] + second[:30]
+        edited[12] = edited[46] = "changed"
+        at = len(texts)
+        texts += [words(20) + first + words(20), words(20) + second + words(20), first + second, words(30) + edited + words(30)]
+        expected |= {(at + 2, at), (at + 2, at + 1), (at + 3, at + 2)}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {(r.doc_id, r.source_id) for r in passages.shared_passages(docs).collect()} == expected
+
+
 def test_a_word_that_repeats_gives_no_passage_for_every_shift(spark):
     texts = ["start " + "again " * 3000, "other " + "again " * 2500 + "end"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
