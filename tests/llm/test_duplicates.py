@@ -211,6 +211,13 @@ def test_passages_go_on_behind_edits_near_their_ends(spark):
     assert found == [(i, 60, 60, i - 1) for i in range(1, 40, 2)]
 
 
+def test_a_passage_runs_on_while_the_words_around_its_matches_are_equal():
+    rng = random.Random(7)
+    own = rng.randbytes(200)
+    other = own[:190] + bytes(b ^ 1 for b in own[190:])
+    assert [p[:4] for p in passages.align(own, other, [80, 96, 110], [80, 96, 110], 50, 0.8)] == [(0, 190, 0, 190)]
+
+
 def test_a_passage_is_kept_where_scattered_pieces_follow(spark):
     rng = random.Random(6)
 
